@@ -3,6 +3,10 @@
 A successful cast proves nothing about the JSON type of a value (a variant
 number casts to a string and back), so type checks read the variant's own
 type name from ``schema_of_variant``.
+
+Helpers accept the document as a column name or a Column.  With a name
+they emit one SQL expression (a single call into the JVM), which keeps
+wide projections over many JSON paths cheap to build.
 """
 
 from __future__ import annotations
@@ -19,9 +23,41 @@ def parse(text: Column | str) -> Column:
     return F.try_parse_json(col)
 
 
+def _ref(doc: str) -> str:
+    return "`" + doc.replace("`", "``") + "`"
+
+
+def _path(path: str) -> str:
+    return "'$" + ("." + path if path else "") + "'"
+
+
+def node_sql(doc: str, path: str) -> str:
+    return f"try_variant_get({_ref(doc)}, {_path(path)}, 'variant')"
+
+
+def kind_sql(doc: str, path: str) -> str:
+    return f"schema_of_variant({node_sql(doc, path)})"
+
+
+def is_number_sql(kind: str) -> str:
+    return "(" + " OR ".join(f"startswith({kind}, '{t}')" for t in NUMBER_TYPES) + ")"
+
+
+def string_at_sql(doc: str, path: str) -> str:
+    return (f"CASE WHEN {kind_sql(doc, path)} = 'STRING' "
+            f"THEN try_variant_get({_ref(doc)}, {_path(path)}, 'string') END")
+
+
+def number_at_sql(doc: str, path: str) -> str:
+    return (f"CASE WHEN {is_number_sql(kind_sql(doc, path))} "
+            f"THEN try_variant_get({_ref(doc)}, {_path(path)}, 'double') END")
+
+
 def node(doc: Column, path: str) -> Column:
     """The VARIANT at a dotted path (``a.b.c``), SQL null when absent."""
-    return F.try_variant_get(doc, "$." + path, "variant")
+    if isinstance(doc, str):
+        return F.expr(node_sql(doc, path))
+    return F.try_variant_get(doc, "$." + path if path else "$", "variant")
 
 
 def kind(value: Column) -> Column:
@@ -57,24 +93,33 @@ def is_array(value: Column) -> Column:
     return kind(value).startswith("ARRAY")
 
 
-def string_at(doc: Column, path: str) -> Column:
+def string_at(doc: Column | str, path: str) -> Column:
     """The string at a path, or null when absent, null or not a string."""
+    if isinstance(doc, str):
+        return F.expr(string_at_sql(doc, path))
     v = node(doc, path)
     return F.when(is_string(v), F.try_variant_get(v, "$", "string"))
 
 
-def text_at(doc: Column, path: str) -> Column:
+def text_at(doc: Column | str, path: str) -> Column:
     """Any scalar at a path rendered as text (numbers become their digits)."""
+    if isinstance(doc, str):
+        return F.expr(f"try_variant_get({_ref(doc)}, {_path(path)}, 'string')")
     return F.try_variant_get(doc, "$." + path, "string")
 
 
-def number_at(doc: Column, path: str) -> Column:
+def number_at(doc: Column | str, path: str) -> Column:
     """A JSON number at a path as a double; strings and other types give null."""
+    if isinstance(doc, str):
+        return F.expr(number_at_sql(doc, path))
     v = node(doc, path)
     return F.when(is_number(v), F.try_variant_get(v, "$", "double"))
 
 
-def json_text_at(doc: Column, path: str) -> Column:
+def json_text_at(doc: Column | str, path: str) -> Column:
     """The value at a path serialized back to JSON text (objects stay whole)."""
+    if isinstance(doc, str):
+        n = node_sql(doc, path)
+        return F.expr(f"CASE WHEN {n} IS NOT NULL AND NOT is_variant_null({n}) THEN to_json({n}) END")
     v = node(doc, path)
     return F.when(is_present(v), F.to_json(v))

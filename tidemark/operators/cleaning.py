@@ -57,15 +57,10 @@ OPTIONAL = {
 # Each measurement of a performance event needs these item fields.
 MEASUREMENT_ITEM = [("name", "string"), ("value", "number"), ("unit", "string")]
 
-_KIND_TEST = {"string": J.is_string, "number": J.is_number, "array": J.is_array,
-              "object": J.is_object}
 
-
-def _family(doc: Column) -> Column:
-    event_type = J.string_at(doc, "event_type")
-    return (F.when(event_type == "performance", "performance")
-            .when(event_type == "video", "video")
-            .otherwise("interaction"))
+def _family_sql(event_type: str) -> str:
+    return (f"CASE WHEN {event_type} = 'performance' THEN 'performance' "
+            f"WHEN {event_type} = 'video' THEN 'video' ELSE 'interaction' END")
 
 
 def _checked_paths() -> list[str]:
@@ -86,82 +81,75 @@ def _kind_col(path: str) -> str:
     return "_k_" + path.replace(".", "_")
 
 
-_KIND_NAME_TEST = {
-    "string": lambda k: k == "STRING",
-    "number": lambda k: (k.startswith("BIGINT") | k.startswith("INT") | k.startswith("SMALLINT")
-                         | k.startswith("TINYINT") | k.startswith("DOUBLE")
-                         | k.startswith("FLOAT") | k.startswith("DECIMAL")),
-    "array": lambda k: k.startswith("ARRAY"),
-    "object": lambda k: k.startswith("OBJECT"),
-}
+def _kind_test(kind: str, k: str) -> str:
+    if kind == "string":
+        return f"({k} = 'STRING')"
+    if kind == "number":
+        return J.is_number_sql(k)
+    return f"startswith({k}, '{kind.upper()}')"
+
 
+def _present(k: str) -> str:
+    return f"({k} IS NOT NULL AND {k} <> 'VOID')"
 
-def _present(k: Column) -> Column:
-    return k.isNotNull() & (k != "VOID")
 
+def _q(text: str) -> str:
+    """A SQL string literal (backslashes and quotes escaped)."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
-def _error_codes() -> Column:
-    """Error codes from the ``_k_*`` kind columns, ``_family`` and ``_items``."""
-    family = F.col("_family")
-    out: list[Column] = []
 
-    def path_checks(path: str, kind: str, required: bool) -> list[Column]:
-        k = F.col(_kind_col(path))
-        res = [F.when(_present(k) & ~_KIND_NAME_TEST[kind](k), F.lit(f"type:{path}"))]
+def _error_codes_sql() -> str:
+    """Error codes from the ``_k_*`` kind columns, ``_family`` and ``_items`` (SQL)."""
+    out: list[str] = []
+
+    def path_checks(path: str, kind: str, required: bool, fam: str | None) -> list[str]:
+        k = _kind_col(path)
+        guard = f"_family = '{fam}' AND " if fam else ""
+        res = [f"CASE WHEN {guard}{_present(k)} AND NOT {_kind_test(kind, k)} "
+               f"THEN {_q('type:' + path)} END"]
         if required:
-            res.append(F.when(~_present(k), F.lit(f"missing:{path}")))
+            res.append(f"CASE WHEN {guard}NOT {_present(k)} THEN {_q('missing:' + path)} END")
         return res
 
     for path, kind in COMMON_REQUIRED:
-        out += path_checks(path, kind, True)
+        out += path_checks(path, kind, True, None)
     for fam in FAMILIES:
         for path, kind in REQUIRED[fam]:
-            out += [F.when(family == fam, c) for c in path_checks(path, kind, True)]
+            out += path_checks(path, kind, True, fam)
         for path, kind in OPTIONAL[fam]:
-            out += [F.when(family == fam, c) for c in path_checks(path, kind, False)]
-
-    # Measurement items of performance events: kinds of name, value and unit per item.
-    items = F.col("_items")
-
-    def item_missing(key):
-        return lambda x: ~_present(x[key])
-
-    def item_wrong(key, kind):
-        return lambda x: _present(x[key]) & ~_KIND_NAME_TEST[kind](x[key])
-
+            out += path_checks(path, kind, False, fam)
     for key, kind in MEASUREMENT_ITEM:
         path = f"properties.measurements[].{key}"
-        missing = F.exists(items, item_missing(key))
-        wrong = F.exists(items, item_wrong(key, kind))
-        out.append(F.when((family == "performance") & missing, F.lit(f"missing:{path}")))
-        out.append(F.when((family == "performance") & wrong, F.lit(f"type:{path}")))
-
-    # Identifier forms, checked on string values only.
-    event_id, user_id = F.col("_event_id"), F.col("_user_id")
-    out.append(F.when(event_id.isNotNull() & ~event_id.rlike(LOWER_UUID), F.lit("uuid:event_id")))
-    out.append(F.when(user_id.isNotNull() & ~user_id.rlike(LOWER_UUID), F.lit("uuid:user_id")))
-
-    # Time form: ISO-8601 text that also names a real instant.
-    ts_text = F.col("_ts_text")
-    ts_ok = ts_text.rlike(ISO_TIMESTAMP) & ts_text.try_cast("timestamp").isNotNull()
-    out.append(F.when(ts_text.isNotNull() & ~ts_ok, F.lit("time:timestamp")))
-
-    # Enumerations.
-    category, name = F.col("_category"), F.col("_event_name")
-    out.append(F.when((family == "performance") & category.isNotNull()
-                      & ~category.isin(PERFORMANCE_CATEGORIES), F.lit("enum:category")))
-    out.append(F.when((family == "video") & name.isNotNull()
-                      & ~name.isin(VIDEO_EVENT_NAMES), F.lit("enum:event_name")))
-    codes = F.array_sort(F.array_distinct(F.array_compact(F.array(*out))))
-    return F.when(~F.col("_is_object"), F.array(F.lit("malformed"))).otherwise(codes)
-
-
-def _item_kinds(x: Column) -> Column:
-    return F.struct(*[J.kind(J.node(x, key)).alias(key) for key, _ in MEASUREMENT_ITEM])
-
-
-def event_time(doc: Column) -> Column:
+        x = f"x.{key}"
+        out.append(f"CASE WHEN _family = 'performance' AND exists(_items, x -> NOT {_present(x)}) "
+                   f"THEN {_q('missing:' + path)} END")
+        out.append(f"CASE WHEN _family = 'performance' AND exists(_items, x -> {_present(x)} "
+                   f"AND NOT {_kind_test(kind, x)}) THEN {_q('type:' + path)} END")
+    out.append(f"CASE WHEN _event_id IS NOT NULL AND NOT _event_id RLIKE {_q(LOWER_UUID)} "
+               f"THEN 'uuid:event_id' END")
+    out.append(f"CASE WHEN _user_id IS NOT NULL AND NOT _user_id RLIKE {_q(LOWER_UUID)} "
+               f"THEN 'uuid:user_id' END")
+    out.append(f"CASE WHEN _ts_text IS NOT NULL AND NOT (_ts_text RLIKE {_q(ISO_TIMESTAMP)} "
+               f"AND try_cast(_ts_text AS timestamp) IS NOT NULL) THEN 'time:timestamp' END")
+    cats = ", ".join(_q(c) for c in PERFORMANCE_CATEGORIES)
+    names = ", ".join(_q(c) for c in VIDEO_EVENT_NAMES)
+    out.append(f"CASE WHEN _family = 'performance' AND _category IS NOT NULL "
+               f"AND _category NOT IN ({cats}) THEN 'enum:category' END")
+    out.append(f"CASE WHEN _family = 'video' AND _event_name IS NOT NULL "
+               f"AND _event_name NOT IN ({names}) THEN 'enum:event_name' END")
+    codes = "array_sort(array_distinct(array_compact(array(" + ", ".join(out) + "))))"
+    return f"CASE WHEN NOT _is_object THEN array('malformed') ELSE {codes} END"
+
+
+ERROR_CODES_SQL = _error_codes_sql()
+
+
+def event_time(doc: Column | str) -> Column:
     """The document's ``timestamp`` as a UTC instant, microsecond precision."""
+    if isinstance(doc, str):
+        t = J.string_at_sql(doc, "timestamp")
+        return F.expr(f"CASE WHEN ({t}) RLIKE {_q(ISO_TIMESTAMP)} "
+                      f"THEN try_cast(({t}) AS timestamp) END")
     ts_text = J.string_at(doc, "timestamp")
     return F.when(ts_text.rlike(ISO_TIMESTAMP), ts_text.try_cast("timestamp"))
 
@@ -169,43 +157,38 @@ def event_time(doc: Column) -> Column:
 def with_validation(raw: DataFrame) -> DataFrame:
     """Raw rows plus ``doc`` (VARIANT), ``errors`` and ``valid``.
 
-    Each checked path is looked up once into a kind column; the checks then
-    compare short type names, which keeps the generated code small.
+    Each checked path is looked up once into a kind column (only for the
+    families that declare it); the checks then compare short type names.
+    The whole check list is one SQL expression built once per process.
     """
-    doc = F.col("doc")
     parsed = raw.withColumn("doc", J.parse("raw_data"))
-    parsed = parsed.withColumn("_event_type", J.string_at(doc, "event_type"))
-    parsed = parsed.withColumn(
-        "_family", F.when(F.col("_event_type") == "performance", "performance")
-        .when(F.col("_event_type") == "video", "video").otherwise("interaction"))
-    family = F.col("_family")
-    # Look each path up only for the families that declare it (CASE is lazy).
+    parsed = parsed.selectExpr("*", f"{J.string_at_sql('doc', 'event_type')} AS _event_type")
+    parsed = parsed.selectExpr("*", f"{_family_sql('_event_type')} AS _family")
     owners: dict[str, list[str]] = {}
     for fam in FAMILIES:
         for path, _ in REQUIRED[fam] + OPTIONAL[fam]:
             owners.setdefault(path, []).append(fam)
     common = {p for p, _ in COMMON_REQUIRED}
-
-    def kind_of(path: str) -> Column:
-        k = J.kind(J.node(doc, path))
-        return k if path in common else F.when(family.isin(owners[path]), k)
-
-    string_of = {name: J.string_at(doc, path) for name, path in
-                 (("_event_id", "event_id"), ("_user_id", "user_id"),
-                  ("_ts_text", "timestamp"), ("_category", "category"),
-                  ("_event_name", "event_name"))}
-    items = F.when(family == "performance", F.transform(
-        F.try_variant_get(doc, "$.properties.measurements", "array<variant>"), _item_kinds))
-    kinds = parsed.select(
-        "*",
-        # Parsed JSON whose text opens with '{' is an object; cheaper than a type walk.
-        (doc.isNotNull() & F.ltrim(F.col("raw_data")).startswith("{")).alias("_is_object"),
-        *[kind_of(p).alias(_kind_col(p)) for p in CHECKED_PATHS],
-        *[c.alias(n) for n, c in string_of.items()],
-        items.alias("_items"))
-    helper = [c for c in kinds.columns if c.startswith("_") and c not in raw.columns]
-    checked = kinds.withColumn("errors", _error_codes()).drop(*helper)
-    return checked.withColumn("valid", F.size("errors") == 0)
+    kinds = []
+    for p in CHECKED_PATHS:
+        k = J.kind_sql("doc", p)
+        if p not in common:
+            fams = ", ".join(_q(f) for f in owners[p])
+            k = f"CASE WHEN _family IN ({fams}) THEN {k} END"
+        kinds.append(f"{k} AS {_kind_col(p)}")
+    strings = [f"{J.string_at_sql('doc', path)} AS {name}" for name, path in
+               (("_event_id", "event_id"), ("_user_id", "user_id"), ("_ts_text", "timestamp"),
+                ("_category", "category"), ("_event_name", "event_name"))]
+    item_kinds = ", ".join(f"schema_of_variant(try_variant_get(m, '$.{key}', 'variant')) AS {key}"
+                           for key, _ in MEASUREMENT_ITEM)
+    items = (f"CASE WHEN _family = 'performance' THEN transform(try_variant_get(doc, "
+             f"'$.properties.measurements', 'array<variant>'), m -> struct({item_kinds})) END AS _items")
+    # Parsed JSON whose text opens with '{' is an object; cheaper than a type walk.
+    obj = "(doc IS NOT NULL AND startswith(ltrim(raw_data), '{')) AS _is_object"
+    checked = parsed.selectExpr("*", obj, *kinds, *strings, items)
+    helper = [c for c in checked.columns if c.startswith("_") and c not in raw.columns]
+    checked = checked.selectExpr("*", f"{ERROR_CODES_SQL} AS errors").drop(*helper)
+    return checked.selectExpr("*", "size(errors) = 0 AS valid")
 
 
 def validated_deliveries(raw: DataFrame) -> DataFrame:
@@ -233,25 +216,35 @@ def choose_copies(raw: DataFrame) -> DataFrame:
     included).  Ties on ``received_at`` go to the smaller ``raw_data``.  Ids
     without a valid copy get a null ``chosen``.
     """
-    checked = with_validation(raw)
+    return choose_checked(with_validation(raw))
+
+
+def choose_checked(checked: DataFrame) -> DataFrame:
+    """``choose_copies`` over rows that already carry a ``valid`` flag."""
     chosen = F.min(F.when(F.col("valid"), F.struct(
         F.col("received_at"), F.col("raw_data"), F.col("client_ip"), F.col("user_agent"))))
     return checked.groupBy("event_id").agg(F.count(F.lit(1)).alias("copies"),
                                            chosen.alias("chosen"))
 
 
-def normalized_fields(doc: Column) -> dict[str, Column]:
+def normalized_fields(doc: Column | str) -> dict[str, Column]:
     """Clean-event columns derived from a valid document."""
-    family = _family(doc)
+    if not isinstance(doc, str):
+        raise TypeError("normalized_fields expects the document column name")
+    et = J.string_at_sql(doc, "event_type")
+    fam = _family_sql(f"({et})")
+    def s(path: str) -> str:
+        return J.string_at_sql(doc, path)
+
     return {
         "event_ts": event_time(doc),
-        "platform": F.lower(F.trim(J.string_at(doc, "platform"))),
-        "event_type": family,
-        "event_name": F.when(family == "performance", J.string_at(doc, "category"))
-                       .otherwise(J.string_at(doc, "event_name")),
-        "session_id": F.when(family == "performance", J.string_at(doc, "context.session_id"))
-                       .when(family == "video", F.lit(None).cast("string"))
-                       .otherwise(J.string_at(doc, "session_id")),
+        "platform": F.expr(f"lower(trim({s('platform')}))"),
+        "event_type": F.expr(fam),
+        "event_name": F.expr(f"CASE WHEN ({fam}) = 'performance' THEN {s('category')} "
+                             f"ELSE {s('event_name')} END"),
+        "session_id": F.expr(f"CASE WHEN ({fam}) = 'performance' THEN {s('context.session_id')} "
+                             f"WHEN ({fam}) = 'video' THEN CAST(NULL AS STRING) "
+                             f"ELSE {s('session_id')} END"),
         "user_id": J.string_at(doc, "user_id"),
         "properties": J.json_text_at(doc, "properties"),
         "context": J.json_text_at(doc, "context"),
@@ -269,7 +262,12 @@ def clean_events_wide(raw: DataFrame) -> DataFrame:
     Downstream typed tables read fields straight from ``doc`` instead of
     parsing ``properties``/``context`` text a second time.
     """
-    picked = choose_copies(raw).filter(F.col("chosen").isNotNull())
+    return clean_from_choice(choose_copies(raw))
+
+
+def clean_from_choice(choice: DataFrame) -> DataFrame:
+    """Normalize the chosen copies produced by ``choose_copies``/``choose_checked``."""
+    picked = choice.filter(F.col("chosen").isNotNull())
     doc = J.parse(F.col("chosen.raw_data"))
     out = picked.select(
         "event_id", "copies",
@@ -278,7 +276,7 @@ def clean_events_wide(raw: DataFrame) -> DataFrame:
         F.col("chosen.client_ip").alias("client_ip"),
         F.col("chosen.user_agent").alias("user_agent"),
         doc.alias("doc"))
-    fields = normalized_fields(F.col("doc"))
+    fields = normalized_fields("doc")
     out = out.select("*", *[c.alias(n) for n, c in fields.items()])
     return out.withColumn("event_month", F.date_format("event_ts", "yyyyMM"))
 

@@ -107,7 +107,7 @@ def with_local_time(events: DataFrame, zones: DataFrame) -> DataFrame:
     a valid ``context.timezone``; else UTC, flagged as ``unknown``.  Zone names
     are validated by joining to the list of valid zones before conversion.
     """
-    d = F.col("doc")
+    d = "doc"
     ts_text = J.string_at(d, "timestamp")
     sign = F.regexp_extract(ts_text, OFFSET, 1)
     hh = F.regexp_extract(ts_text, OFFSET, 2)

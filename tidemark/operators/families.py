@@ -17,8 +17,8 @@ from tidemark.functions import json as J
 LOG_LEVELS = ["debug", "info", "warn", "error", "fatal"]
 
 
-def _doc() -> Column:
-    return F.col("doc")
+def _doc() -> str:
+    return "doc"
 
 
 def typed_interactions(clean_wide: DataFrame) -> DataFrame:
@@ -62,7 +62,7 @@ def typed_performance(clean_wide: DataFrame) -> DataFrame:
         J.string_at(d, "context.network_info.type").alias("network_type"),
         J.number_at(d, "context.network_info.strength").alias("network_strength"),
         F.posexplode_outer(items).alias("pos", "item"))
-    item = F.col("item")
+    item = "item"
     return perf.select(
         "event_id", F.col("pos").cast("int").alias("pos"), "event_ts", "platform",
         "session_id", "category", "view_name",

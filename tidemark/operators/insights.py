@@ -23,7 +23,7 @@ def _users(identified: DataFrame) -> DataFrame:
 
 def acquisition_channels(identified: DataFrame) -> DataFrame:
     """New users per day by the marketing channel of their first event."""
-    ch = F.lower(F.trim(J.text_at(F.col("doc"), "properties.channel")))
+    ch = F.lower(F.trim(J.text_at("doc", "properties.channel")))
     ev = _users(identified).withColumn("_ch", F.when(ch != "", ch).otherwise(F.lit("direct")))
     first = ev.groupBy("resolved_user_id").agg(F.min(F.struct(*ORDER, "_ch")).alias("f"))
     return (first.groupBy(F.to_date("f.event_ts").alias("day"), F.col("f._ch").alias("channel"))
@@ -69,7 +69,7 @@ def attribution(identified: DataFrame, lookback: str = "7 days") -> DataFrame:
     Touches join purchases on the user plus a time range; weights are
     computed per purchase with windows over its (bounded) touch list.
     """
-    ev = _users(identified).withColumn("campaign", J.text_at(F.col("doc"), "properties.campaign"))
+    ev = _users(identified).withColumn("campaign", J.text_at("doc", "properties.campaign"))
     purchases = ev.filter(F.col("event_name") == "purchase").select(
         F.col("resolved_user_id").alias("uid"), F.col("event_id").alias("purchase_id"),
         F.col("event_ts").alias("purchase_ts"))
@@ -133,7 +133,7 @@ def engagement_metrics(identified: DataFrame) -> DataFrame:
 def feature_usage(identified: DataFrame) -> DataFrame:
     """Uses, actors, share of active actors and rank per screen and element."""
     inter = identified.filter(F.col("event_type") == "interaction")
-    d = F.col("doc")
+    d = "doc"
     ev = inter.select("actor", J.string_at(d, "properties.screen_name").alias("screen_name"),
                       J.string_at(d, "properties.element_id").alias("element_id"))
     total = inter.select(F.count_distinct("actor").alias("_all"))

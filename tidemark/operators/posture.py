@@ -106,7 +106,7 @@ OS_CLASSES = {"Android": "phone", "iOS": "phone", "Windows": "desktop", "macOS":
 
 def enrich_device(events_with_ua: DataFrame) -> DataFrame:
     """Canonical maker and device class; declared device fields win over UA guesses."""
-    d = F.col("doc")
+    d = "doc"
     declared_type = F.lower(F.trim(J.string_at(d, "device_info.type")))
     cls = None
     for name, words in DEVICE_CLASSES.items():

@@ -64,7 +64,7 @@ def stitch_sessions(identified: DataFrame, gap: str = "30 minutes") -> DataFrame
 
 
 def _screen() -> Column:
-    return J.string_at(F.col("doc"), "properties.screen_name")
+    return J.string_at("doc", "properties.screen_name")
 
 
 def user_sessions_table(sessions: DataFrame) -> DataFrame:

@@ -173,3 +173,11 @@ def enrich_device(spark: SparkSession, folder: str) -> DataFrame:
     wide = inputs.clean_wide(spark, folder).filter(F.col("event_type") == "interaction")
     with_ua = enrich.with_user_agent(wide, read_table(spark, folder, "ua_rules"))
     return posture.enrich_device(with_ua)
+
+
+def reconcile_late_events(spark: SparkSession, folder: str, dest: str | None = None,
+                          delay_seconds: int = 300) -> DataFrame:
+    """Hours touched by late events, with their corrected event and user totals."""
+    from tidemark.streaming.jobs import reconcile_late_events as reconcile
+    dest = dest or scratch_path(spark, "hourly")
+    return reconcile(inputs.clean(spark, folder), dest, delay_seconds)
