@@ -67,7 +67,7 @@ def retention_partitions(spark: SparkSession, folder: str, dest: str | None = No
     report = lifecycle.retention_days(raw, as_of, keep_days)
     dest = dest or scratch_path(spark, "retained")
     stored = sinks.raw_event_month(raw).withColumn("day", F.to_date("_event_time").cast("string"))
-    stored.drop("_event_time").write.mode("overwrite").partitionBy("day").parquet(dest)
+    sinks.sorted_write(stored.drop("_event_time"), dest, "day", ["received_at", "event_id"])
     expired = [str(r["day"]) for r in report.filter("expired").select("day").collect()]
     sinks.delete_partitions(spark, dest, "day", expired)
     return report

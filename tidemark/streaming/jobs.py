@@ -232,9 +232,12 @@ def reconcile_late_events(clean: DataFrame, stored_root: str, delay_seconds: int
     ev = clean.withColumn("_late", late_flag).withColumn("hour", hour)
 
     def hourly(df: DataFrame) -> DataFrame:
+        # One row per hour: gathering each hour into one task writes one
+        # small file per hour partition instead of one per task and hour.
         return df.groupBy("hour").agg(F.count(F.lit(1)).alias("events"),
                                       F.count_distinct("user_id").alias("users")) \
-                 .withColumn("hour_key", F.date_format("hour", "yyyyMMddHH"))
+                 .withColumn("hour_key", F.date_format("hour", "yyyyMMddHH")) \
+                 .repartition("hour_key")
 
     hourly(ev.filter(~F.col("_late"))).write.mode("overwrite").partitionBy("hour_key") \
         .parquet(stored_root)
