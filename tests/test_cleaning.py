@@ -20,3 +20,10 @@ def test_clean_events(spark, name):
     folder = dataset(name)
     assert_same_rows(events.clean_events(spark, folder), duck(folder),
                      event_sql.CLEAN_EVENTS_SQL, json_cols=("properties", "context"))
+
+
+@pytest.mark.parametrize("name", FOLDERS)
+def test_event_receipts(spark, name):
+    folder = dataset(name)
+    assert_same_rows(events.event_receipts(spark, folder), duck(folder),
+                     event_sql.EVENT_RECEIPTS_SQL)

@@ -71,12 +71,17 @@ def compute_trends(clean: DataFrame, days: int = 7) -> DataFrame:
               .agg(F.count(F.lit(1)).alias("events")))
     dense = _dense_series(counts, "event_name", "day").withColumnRenamed("t", "day")
     w = Window.partitionBy("event_name").orderBy("day").rowsBetween(-(days - 1), 0)
-    x = F.unix_date("day").cast("double")
-    y = F.col("events").cast("double")
+    # Least squares from exact integer window sums and one final division,
+    # so a flat window gives exactly 0 rather than rounding noise.
+    x = F.unix_date("day").cast("bigint")
+    y = F.col("events")
     n = F.count(F.lit(1)).over(w)
+    sx, sy = F.sum(x).over(w), F.sum(y).over(w)
+    sxy, sxx = F.sum(x * y).over(w), F.sum(x * x).over(w)
+    slope = (n * sxy - sx * sy).cast("double") / (n * sxx - sx * sx).cast("double")
     return dense.select("event_name", "day", "events",
-                        F.avg(y).over(w).alias("moving_mean"),
-                        F.when(n >= 2, F.regr_slope(y, x).over(w)).alias("slope"))
+                        F.avg(y.cast("double")).over(w).alias("moving_mean"),
+                        F.when(n >= 2, slope).alias("slope"))
 
 
 def detect_anomalies(clean: DataFrame, n: int = 24, min_n: int = 12, z: float = 3.0) -> DataFrame:

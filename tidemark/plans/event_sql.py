@@ -93,7 +93,7 @@ WITH deliveries AS (
               THEN json_extract(j, '$.properties.measurements[*]') END AS items
   FROM deliveries
 )
-SELECT event_id, received_at, raw_data,
+SELECT event_id, timezone('UTC', received_at) AS received_at, raw_data,
        CASE WHEN j IS NULL THEN ['malformed']
             ELSE list_sort(list_distinct(list_filter([{", ".join(_checks())}], lambda c: c IS NOT NULL)))
        END AS errors
@@ -116,13 +116,16 @@ ranked AS (
   SELECT e.event_id, e.received_at, e.raw_data, e.client_ip, e.user_agent,
          row_number() OVER (PARTITION BY e.event_id ORDER BY e.received_at, e.raw_data,
                             e.client_ip NULLS FIRST, e.user_agent NULLS FIRST) AS rn
-  FROM raw_events e JOIN valid USING (event_id, received_at, raw_data)
+  FROM (SELECT * REPLACE (timezone('UTC', received_at) AS received_at) FROM raw_events) e
+  JOIN valid USING (event_id, received_at, raw_data)
 ),
 chosen AS (
   SELECT event_id, received_at, raw_data, CAST(raw_data AS JSON) AS j, client_ip, user_agent
   FROM ranked WHERE rn = 1
 ), typed AS (
-  SELECT *, {_FAMILY} AS fam, try_cast({_str('timestamp')} AS TIMESTAMPTZ) AS event_ts FROM chosen
+  SELECT *, {_FAMILY} AS fam,
+         timezone('UTC', try_cast({_str('timestamp')} AS TIMESTAMPTZ)) AS event_ts
+  FROM chosen
 )
 SELECT t.event_id, t.event_ts, t.received_at,
        lower(trim({_str('platform')})) AS platform,
@@ -136,6 +139,108 @@ SELECT t.event_id, t.event_ts, t.received_at,
        CASE WHEN {_t('context')} NOT IN ('NULL') THEN CAST(json_extract(j, '$.context') AS VARCHAR) END
          AS context,
        t.client_ip, t.user_agent, c.copies,
-       strftime(timezone('UTC', t.event_ts), '%Y%m') AS event_month
+       strftime(t.event_ts, '%Y%m') AS event_month
 FROM typed t JOIN copies c USING (event_id)
 """
+
+
+def with_clean_events(body: str) -> str:
+    """``body`` over the clean events, named ``clean_events``."""
+    return f"WITH clean_events AS ({CLEAN_EVENTS_SQL}) {body}"
+
+
+# Processing outcome of every distinct delivery.
+EVENT_RECEIPTS_SQL = f"""
+WITH v AS ({VALIDATED_DELIVERIES_SQL}),
+winners AS (
+  SELECT event_id, received_at, raw_data,
+         row_number() OVER (PARTITION BY event_id ORDER BY received_at, raw_data) AS rn
+  FROM v WHERE len(errors) = 0
+)
+SELECT v.event_id, v.received_at, v.raw_data,
+       CASE WHEN len(v.errors) = 0 THEN 'processed' ELSE 'failed' END AS status,
+       CASE WHEN len(v.errors) > 0 THEN array_to_string(v.errors, ', ') END AS error_message,
+       len(v.errors) = 0 AND w.rn IS DISTINCT FROM 1 AS duplicate
+FROM v LEFT JOIN winners w USING (event_id, received_at, raw_data)
+"""
+
+# Events, distinct users and distinct sessions per UTC hour, platform and type.
+AGGREGATE_EVENTS_SQL = with_clean_events("""
+SELECT date_trunc('hour', event_ts) AS hour, platform, event_type, count(*) AS events,
+       count(DISTINCT user_id) AS users, count(DISTINCT session_id) AS sessions
+FROM clean_events GROUP BY ALL
+""")
+
+# Daily rollup by platform and event type; level 3 detail down to 0 grand total.
+GENERATE_REPORT_SQL = with_clean_events("""
+SELECT CASE grouping(day, platform, event_type) WHEN 0 THEN 3 WHEN 1 THEN 2 WHEN 3 THEN 1 ELSE 0 END
+         AS level, day, platform, event_type, count(*) AS events, count(DISTINCT user_id) AS users
+FROM (SELECT CAST(event_ts AS DATE) AS day, * EXCLUDE (event_ts) FROM clean_events)
+GROUP BY ROLLUP (day, platform, event_type)
+""")
+
+# Each day's count per event type against the same day one week before.
+HISTORICAL_COMPARE_SQL = with_clean_events("""
+, d AS (SELECT CAST(event_ts AS DATE) AS day, event_type, count(*) AS events
+        FROM clean_events GROUP BY ALL)
+SELECT c.day, c.event_type, c.events, p.events AS prior_events, c.events - p.events AS diff,
+       CAST(c.events AS DOUBLE) / p.events AS ratio
+FROM d c LEFT JOIN d p ON p.day + 7 = c.day AND p.event_type = c.event_type
+""")
+
+# Zero-filled daily counts per event name with a 7-day moving mean and slope.
+COMPUTE_TRENDS_SQL = with_clean_events("""
+, c AS (SELECT event_name, CAST(event_ts AS DATE) AS day, count(*) AS events
+        FROM clean_events GROUP BY ALL),
+days AS (SELECT CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day
+         FROM c),
+dense AS (
+  SELECT n.event_name, days.day, coalesce(c.events, 0) AS events,
+         date_diff('day', DATE '1970-01-01', days.day) AS x
+  FROM (SELECT DISTINCT event_name FROM c) n CROSS JOIN days
+  LEFT JOIN c ON c.event_name = n.event_name AND c.day = days.day
+)
+SELECT event_name, day, events, avg(events) OVER w AS moving_mean,
+       CASE WHEN count(*) OVER w >= 2 THEN
+         CAST(count(*) OVER w * sum(x * events) OVER w - sum(x) OVER w * sum(events) OVER w AS DOUBLE)
+         / CAST(count(*) OVER w * sum(x * x) OVER w - sum(x) OVER w * sum(x) OVER w AS DOUBLE)
+       END AS slope
+FROM dense
+WINDOW w AS (PARTITION BY event_name ORDER BY day ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)
+""")
+
+# Hourly counts per event type flagged against the previous 24 hours.
+DETECT_ANOMALIES_SQL = with_clean_events("""
+, c AS (SELECT event_type, date_trunc('hour', event_ts) AS hour, count(*) AS events
+        FROM clean_events GROUP BY ALL),
+hours AS (SELECT unnest(generate_series(min(hour), max(hour), INTERVAL 1 HOUR)) AS hour FROM c),
+dense AS (
+  SELECT t.event_type, hours.hour, coalesce(c.events, 0) AS events
+  FROM (SELECT DISTINCT event_type FROM c) t CROSS JOIN hours
+  LEFT JOIN c ON c.event_type = t.event_type AND c.hour = hours.hour
+),
+stats AS (
+  SELECT *, count(*) OVER w AS n, avg(events) OVER w AS baseline_mean,
+         stddev_samp(events) OVER w AS baseline_stddev
+  FROM dense
+  WINDOW w AS (PARTITION BY event_type ORDER BY hour ROWS BETWEEN 24 PRECEDING AND 1 PRECEDING)
+)
+SELECT event_type, hour, events, baseline_mean, baseline_stddev,
+       CASE WHEN n < 12 THEN NULL
+            WHEN baseline_stddev = 0 THEN abs(events - baseline_mean) > 0
+            ELSE abs(events - baseline_mean) > 3 * baseline_stddev END AS anomaly
+FROM stats
+""")
+
+# Users shared by each pair of platforms and their Jaccard overlap.
+CROSS_PLATFORM_USERS_SQL = with_clean_events("""
+, pu AS (SELECT DISTINCT platform, user_id FROM clean_events WHERE user_id IS NOT NULL),
+sizes AS (SELECT platform, count(*) AS users FROM pu GROUP BY platform),
+pairs AS (
+  SELECT a.platform AS platform_a, b.platform AS platform_b, count(*) AS shared
+  FROM pu a JOIN pu b ON a.user_id = b.user_id AND a.platform < b.platform GROUP BY ALL
+)
+SELECT platform_a, platform_b, sa.users AS users_a, sb.users AS users_b, shared,
+       CAST(shared AS DOUBLE) / (sa.users + sb.users - shared) AS jaccard
+FROM pairs JOIN sizes sa ON sa.platform = platform_a JOIN sizes sb ON sb.platform = platform_b
+""")
