@@ -172,3 +172,59 @@ def ingest_infra_metrics(points: DataFrame, mapping: DataFrame) -> DataFrame:
         F.col("ts").alias("event_ts"), "resource_type", "resource_id", "provider", "region",
         F.struct("cpu_usage", "memory_usage", "disk_io", "network_io").alias("measurements"),
         F.lit(None).cast("struct<cost_per_hour:decimal(18,6),currency:string>").alias("cost_data"))
+
+
+def read_uploads(spark, path: str) -> DataFrame:
+    """Lines of uploaded event files with their file name.
+
+    Files hold JSON lines or one JSON array of events per line; ``.gz``
+    files are decompressed by the reader.  Each file is split by the reader,
+    so a large upload is spread over many tasks.
+    """
+    return (spark.read.text(path)
+            .select(F.col("value").alias("line"), F.col("_metadata.file_path").alias("file_name")))
+
+
+# The collector's id, read from text that may not parse as JSON.
+EVENT_ID_IN_TEXT = r'"event_id"\s*:\s*"([^"]*)"'
+
+
+def land_uploads(lines: DataFrame, received_at) -> DataFrame:
+    """Land uploaded lines as ``pending`` raw event rows received at ``received_at``.
+
+    A line that is a JSON array contributes one row per element; any other
+    non-blank line is one document.  Text that is not JSON is kept as it is,
+    so validation can quarantine it; its ``event_id`` is read from the text
+    when present, else derived from the text's hash.  Envelope columns repeat
+    what the document says.
+    """
+    from tidemark.functions import json as J
+    from tidemark.operators.cleaning import event_time
+
+    text = F.trim(F.col("line"))
+    parsed = lines.select(text.alias("_text")).filter(F.col("_text") != "") \
+        .withColumn("_v", J.parse(F.col("_text")))
+    items = F.try_variant_get(F.col("_v"), "$", "array<variant>")
+    docs = parsed.select(F.explode(F.when(items.isNotNull(), F.transform(items, lambda e: F.to_json(e)))
+                                   .otherwise(F.array(F.col("_text")))).alias("raw_data"))
+    doc = J.parse(F.col("raw_data"))
+    found = F.regexp_extract("raw_data", EVENT_ID_IN_TEXT, 1)
+    event_id = F.coalesce(J.string_at(doc, "event_id"), F.when(found != "", found),
+                          F.concat(F.lit("sha256:"), F.sha2("raw_data", 256)))
+    d = docs.withColumn("_doc", doc)
+    return d.select(
+        event_id.alias("event_id"),
+        F.lit(received_at).cast("timestamp").alias("received_at"),
+        event_time(F.col("_doc")).alias("event_ts"),
+        J.string_at(F.col("_doc"), "platform").alias("platform"),
+        J.string_at(F.col("_doc"), "event_type").alias("event_type"),
+        J.string_at(F.col("_doc"), "event_name").alias("event_name"),
+        F.coalesce(J.string_at(F.col("_doc"), "session_id"),
+                   J.string_at(F.col("_doc"), "context.session_id")).alias("session_id"),
+        J.string_at(F.col("_doc"), "user_id").alias("user_id"),
+        J.json_text_at(F.col("_doc"), "properties").alias("properties"),
+        J.json_text_at(F.col("_doc"), "context").alias("context"),
+        "raw_data",
+        F.lit(None).cast("string").alias("client_ip"),
+        F.lit(None).cast("string").alias("user_agent"),
+        F.lit("pending").alias("status"))
