@@ -12,6 +12,11 @@ CASES = [
     (events.typed_infra, telemetry_sql.TYPED_INFRA_SQL),
     (operations.error_rates, telemetry_sql.ERROR_RATES_SQL),
     (operations.service_performance, telemetry_sql.SERVICE_PERFORMANCE_SQL),
+    (operations.trace_tree, telemetry_sql.TRACE_TREE_SQL),
+    (operations.correlate_logs_spans, telemetry_sql.CORRELATE_LOGS_SPANS_SQL),
+    (operations.recent_errors, telemetry_sql.RECENT_ERRORS_SQL),
+    (operations.resource_utilization, telemetry_sql.RESOURCE_UTILIZATION_SQL),
+    (operations.parse_log_lines, telemetry_sql.PARSE_LOG_LINES_SQL),
 ]
 
 

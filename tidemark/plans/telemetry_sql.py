@@ -76,3 +76,92 @@ SELECT service, service_version, operation, count(*) AS spans,
        quantile_cont(duration_ms, 0.99) AS p99
 FROM s GROUP BY ALL
 """
+
+# Each span's place in its trace tree, following parents up to 32 levels.
+TRACE_TREE_SQL = f"""
+WITH RECURSIVE s AS ({TYPED_SPANS_SQL}),
+p AS (
+  SELECT c.trace_id, c.span_id, c.parent_span_id, par.span_id AS par_id, par.service AS par_service
+  FROM s c LEFT JOIN s par ON par.trace_id = c.trace_id AND par.span_id = c.parent_span_id
+),
+walk (trace_id, span_id, depth, root) AS (
+  SELECT trace_id, span_id, 0, span_id FROM p WHERE par_id IS NULL
+  UNION ALL
+  SELECT p.trace_id, p.span_id, w.depth + 1, w.root
+  FROM p JOIN walk w ON p.trace_id = w.trace_id AND p.par_id = w.span_id
+  WHERE w.depth < 32
+)
+SELECT p.trace_id, p.span_id, CAST(w.depth AS INTEGER) AS depth, w.root AS root_span_id,
+       p.par_service AS parent_service, p.parent_span_id IS NOT NULL AND p.par_id IS NULL AS orphan
+FROM p LEFT JOIN walk w ON w.trace_id = p.trace_id AND w.span_id = p.span_id
+"""
+
+# Each log with the shortest span of its trace and service that contains it.
+CORRELATE_LOGS_SPANS_SQL = f"""
+WITH s AS (
+  SELECT *, coalesce(end_time, start_time + to_microseconds(CAST(round(duration_ms * 1000) AS BIGINT)))
+              AS end_eff
+  FROM ({TYPED_SPANS_SQL})
+),
+l AS (SELECT log_id, service, timezone('UTC', event_ts) AS ts, context.trace_id AS trace_id
+      FROM service_logs),
+ranked AS (
+  SELECT l.log_id, l.trace_id, s.span_id, s.operation, s.status,
+         row_number() OVER (PARTITION BY l.log_id ORDER BY s.duration_ms, s.span_id) AS rn
+  FROM l LEFT JOIN s ON s.trace_id = l.trace_id AND s.service = l.service
+                    AND s.start_time <= l.ts AND l.ts <= s.end_eff
+)
+SELECT log_id, trace_id, span_id, operation, status AS span_status FROM ranked WHERE rn = 1
+"""
+
+# The 50 latest logs per service, then those mentioning error in any case.
+RECENT_ERRORS_SQL = """
+WITH tail AS (
+  SELECT service, log_id, timezone('UTC', event_ts) AS event_ts, message,
+         row_number() OVER (PARTITION BY service ORDER BY event_ts DESC, log_id DESC) AS rn
+  FROM service_logs
+)
+SELECT service, log_id, event_ts, message FROM tail
+WHERE rn <= 50 AND contains(lower(message), 'error')
+"""
+
+# Mean, exact 95th percentile and peak of each measurement per resource and day.
+RESOURCE_UTILIZATION_SQL = f"""
+WITH t AS ({TYPED_INFRA_SQL}),
+long AS (
+  SELECT resource_id, CAST(event_ts AS DATE) AS day, 'cpu_usage' AS measure, cpu_usage AS v FROM t
+  UNION ALL SELECT resource_id, CAST(event_ts AS DATE), 'memory_usage', memory_usage FROM t
+  UNION ALL SELECT resource_id, CAST(event_ts AS DATE), 'disk_io', disk_io FROM t
+  UNION ALL SELECT resource_id, CAST(event_ts AS DATE), 'network_io', network_io FROM t
+)
+SELECT resource_id, day, measure, count(v) AS samples, avg(v) AS mean,
+       quantile_cont(v, 0.95) AS p95, max(v) AS peak
+FROM long WHERE v IS NOT NULL GROUP BY ALL
+"""
+
+# Plain-text log lines grouped into events: a stamped line plus its continuation lines.
+PARSE_LOG_LINES_SQL = r"""
+WITH l AS (
+  SELECT file_name, line_no, text,
+         try_strptime(regexp_extract(text, '^\[(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2})\] ', 1),
+                      '%Y-%m-%d %H:%M:%S') AS ts
+  FROM log_lines
+),
+g AS (
+  SELECT *, sum(CASE WHEN ts IS NOT NULL THEN 1 ELSE 0 END)
+              OVER (PARTITION BY file_name ORDER BY line_no) AS grp
+  FROM l
+),
+parts AS (
+  SELECT *, CASE WHEN ts IS NOT NULL THEN substr(text, 23) ELSE text END AS piece FROM g
+),
+events AS (
+  SELECT file_name, grp, min(line_no) AS first_line_no, count(*) AS line_count,
+         max(ts) AS event_ts, string_agg(piece, chr(10) ORDER BY line_no) AS message
+  FROM parts GROUP BY file_name, grp
+)
+SELECT file_name, first_line_no, line_count, event_ts, message,
+       CASE WHEN starts_with(message, 'ERROR:') OR starts_with(message, 'Error:') THEN 'error'
+            WHEN starts_with(message, 'WARNING:') THEN 'warn' ELSE 'info' END AS level
+FROM events
+"""
