@@ -68,6 +68,16 @@ def _norm(value, json_col: bool = False):
     return value
 
 
+def _close(a, b) -> bool:
+    for x, y in zip(a, b):
+        if isinstance(x, float) and isinstance(y, float):
+            if not math.isclose(x, y, rel_tol=1e-7, abs_tol=1e-9):
+                return False
+        elif x != y:
+            return False
+    return len(a) == len(b)
+
+
 def rows_of_spark(df, columns, json_cols=()):
     return sorted((tuple(_norm(r[c], c in json_cols) for c in columns) for r in df.collect()),
                   key=repr)
@@ -86,6 +96,12 @@ def assert_same_rows(df, con, sql, json_cols=()):
     want = rows_of_duck(con, sql, columns, json_cols)
     missing = [r for r in want if r not in set(got)]
     extra = [r for r in got if r not in set(want)]
+    # Rows that differ only in float rounding (summation order) still match.
+    for r in list(missing):
+        twin = next((e for e in extra if _close(r, e)), None)
+        if twin is not None:
+            missing.remove(r)
+            extra.remove(twin)
     assert len(got) == len(want) and not missing and not extra, (
         f"{len(got)} rows vs {len(want)} expected; "
         f"missing {missing[:3]}; unexpected {extra[:3]}")

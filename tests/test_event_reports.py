@@ -12,6 +12,8 @@ CASES = [
     (reports.compute_trends, event_sql.COMPUTE_TRENDS_SQL),
     (reports.detect_anomalies, event_sql.DETECT_ANOMALIES_SQL),
     (reports.cross_platform_users, event_sql.CROSS_PLATFORM_USERS_SQL),
+    (reports.enrich_geo, event_sql.ENRICH_GEO_SQL),
+    (reports.enrich_user_agent, event_sql.ENRICH_USER_AGENT_SQL),
 ]
 
 

@@ -17,6 +17,9 @@ CASES = [
     (operations.recent_errors, telemetry_sql.RECENT_ERRORS_SQL),
     (operations.resource_utilization, telemetry_sql.RESOURCE_UTILIZATION_SQL),
     (operations.parse_log_lines, telemetry_sql.PARSE_LOG_LINES_SQL),
+    (operations.sla_compliance, telemetry_sql.SLA_COMPLIANCE_SQL),
+    (operations.cost_analysis_table, telemetry_sql.COST_ANALYSIS_TABLE_SQL),
+    (operations.resource_costs, telemetry_sql.RESOURCE_COSTS_SQL),
 ]
 
 

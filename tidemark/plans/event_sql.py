@@ -244,3 +244,42 @@ SELECT platform_a, platform_b, sa.users AS users_a, sb.users AS users_b, shared,
        CAST(shared AS DOUBLE) / (sa.users + sb.users - shared) AS jaccard
 FROM pairs JOIN sizes sa ON sa.platform = platform_a JOIN sizes sb ON sb.platform = platform_b
 """)
+
+_IPV4 = r"^(\d{1,3})\.(\d{1,3})\.(\d{1,3})\.(\d{1,3})$"
+
+# Country and region of the narrowest IPv4 range holding each event's address.
+ENRICH_GEO_SQL = with_clean_events(f"""
+, ip AS (
+  SELECT event_id, client_ip, trim(client_ip) AS t FROM clean_events
+), num AS (
+  SELECT event_id, client_ip,
+         CASE WHEN regexp_full_match(t, '{_IPV4}')
+               AND CAST(regexp_extract(t, '{_IPV4}', 1) AS BIGINT) <= 255
+               AND CAST(regexp_extract(t, '{_IPV4}', 2) AS BIGINT) <= 255
+               AND CAST(regexp_extract(t, '{_IPV4}', 3) AS BIGINT) <= 255
+               AND CAST(regexp_extract(t, '{_IPV4}', 4) AS BIGINT) <= 255
+              THEN CAST(regexp_extract(t, '{_IPV4}', 1) AS BIGINT) * 16777216
+                 + CAST(regexp_extract(t, '{_IPV4}', 2) AS BIGINT) * 65536
+                 + CAST(regexp_extract(t, '{_IPV4}', 3) AS BIGINT) * 256
+                 + CAST(regexp_extract(t, '{_IPV4}', 4) AS BIGINT) END AS n
+  FROM ip
+), ranked AS (
+  SELECT num.event_id, num.client_ip, r.country, r.region,
+         row_number() OVER (PARTITION BY num.event_id
+                            ORDER BY r.ip_to - r.ip_from NULLS LAST, r.range_id) AS rn
+  FROM num LEFT JOIN ip_ranges r ON num.n BETWEEN r.ip_from AND r.ip_to
+)
+SELECT event_id, client_ip, country, region FROM ranked WHERE rn = 1
+""")
+
+# Browser, operating system and bot flag of the first matching user-agent rule.
+ENRICH_USER_AGENT_SQL = with_clean_events("""
+, ranked AS (
+  SELECT e.event_id, e.user_agent, r.browser, r.os, r.is_bot, r.priority,
+         row_number() OVER (PARTITION BY e.event_id ORDER BY r.priority NULLS LAST) AS rn
+  FROM clean_events e
+  LEFT JOIN ua_rules r ON e.user_agent <> '' AND regexp_matches(e.user_agent, r.pattern)
+)
+SELECT event_id, user_agent, browser, os, is_bot, CAST(priority AS INTEGER) AS rule_priority
+FROM ranked WHERE rn = 1
+""")

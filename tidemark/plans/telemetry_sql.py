@@ -165,3 +165,55 @@ SELECT file_name, first_line_no, line_count, event_ts, message,
             WHEN starts_with(message, 'WARNING:') THEN 'warn' ELSE 'info' END AS level
 FROM events
 """
+
+# Per-service daily share of root requests that succeeded within the latency limit.
+SLA_COMPLIANCE_SQL = f"""
+WITH r AS (
+  SELECT s.service, CAST(s.start_time AS DATE) AS day, s.status, s.duration_ms,
+         c.latency_limit_ms, c.availability_target AS target
+  FROM ({TYPED_SPANS_SQL}) s JOIN service_catalog c ON c.service = s.service
+  WHERE s.parent_span_id IS NULL
+), d AS (
+  SELECT service, day, count(*) AS requests,
+         count_if(status = 'success' AND duration_ms <= latency_limit_ms) AS good, any_value(target) AS target
+  FROM r GROUP BY service, day
+)
+SELECT service, day, requests, good, CAST(good AS DOUBLE) / requests AS compliance, target,
+       CAST(good AS DOUBLE) / requests >= target AS met,
+       CASE WHEN target <> 1 THEN 1 - (requests - good) / ((1 - target) * requests) END AS budget_left
+FROM d
+"""
+
+# Cost per resource, UTC hour and currency, each sampled rate held until the next sample or an hour.
+COST_ANALYSIS_TABLE_SQL = f"""
+WITH t AS (
+  SELECT *, lead(event_ts) OVER (PARTITION BY resource_id ORDER BY event_ts, metric_id) AS next_ts
+  FROM ({TYPED_INFRA_SQL})
+), held AS (
+  SELECT resource_id, currency, cost_per_hour AS rate, event_ts AS a,
+         least(coalesce(next_ts, event_ts + INTERVAL 1 HOUR), event_ts + INTERVAL 1 HOUR) AS b
+  FROM t WHERE cost_per_hour IS NOT NULL
+), pieces AS (
+  SELECT resource_id, currency, rate, h AS hour,
+         date_diff('microsecond', greatest(a, h), least(b, h + INTERVAL 1 HOUR)) AS micros
+  FROM (SELECT *, unnest(generate_series(date_trunc('hour', a), b, INTERVAL 1 HOUR)) AS h FROM held)
+)
+SELECT resource_id, hour, currency, sum(micros) / 1e6 AS charged_seconds,
+       CAST(round(sum(CAST(rate AS DOUBLE) * micros / 3.6e9), 6) AS DECIMAL(18, 6)) AS cost
+FROM pieces WHERE micros > 0 GROUP BY ALL
+"""
+
+# Hourly costs rolled up by provider, region and resource type inside each currency.
+RESOURCE_COSTS_SQL = f"""
+WITH c AS ({COST_ANALYSIS_TABLE_SQL}),
+dims AS (
+  SELECT resource_id, any_value(provider) AS provider, any_value(region) AS region,
+         any_value(resource_type) AS resource_type
+  FROM ({TYPED_INFRA_SQL}) GROUP BY resource_id
+)
+SELECT currency,
+       CASE grouping(provider, region, resource_type) WHEN 0 THEN 3 WHEN 1 THEN 2 WHEN 3 THEN 1 ELSE 0 END
+         AS level, provider, region, resource_type, CAST(sum(cost) AS DECIMAL(18, 6)) AS cost
+FROM c LEFT JOIN dims USING (resource_id)
+GROUP BY currency, ROLLUP (provider, region, resource_type)
+"""
