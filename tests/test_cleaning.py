@@ -27,3 +27,11 @@ def test_event_receipts(spark, name):
     folder = dataset(name)
     assert_same_rows(events.event_receipts(spark, folder), duck(folder),
                      event_sql.EVENT_RECEIPTS_SQL)
+
+
+@pytest.mark.parametrize("name", FOLDERS)
+def test_raw_event_store(spark, name):
+    from tidemark.plans import lifecycle
+    folder = dataset(name)
+    assert_same_rows(lifecycle.raw_event_store(spark, folder), duck(folder),
+                     event_sql.RAW_EVENT_STORE_SQL)

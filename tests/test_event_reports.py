@@ -3,7 +3,7 @@
 import pytest
 
 from conftest import assert_same_rows, dataset, duck
-from tidemark.plans import event_sql, reports
+from tidemark.plans import event_sql, events, reports
 
 CASES = [
     (reports.aggregate_events, event_sql.AGGREGATE_EVENTS_SQL),
@@ -14,6 +14,10 @@ CASES = [
     (reports.cross_platform_users, event_sql.CROSS_PLATFORM_USERS_SQL),
     (reports.enrich_geo, event_sql.ENRICH_GEO_SQL),
     (reports.enrich_user_agent, event_sql.ENRICH_USER_AGENT_SQL),
+    (events.resolve_identity, event_sql.RESOLVE_IDENTITY_SQL),
+    (events.stitch_sessions, event_sql.STITCH_SESSIONS_SQL),
+    (events.user_sessions_table, event_sql.USER_SESSIONS_TABLE_SQL),
+    (events.funnel, event_sql.FUNNEL_SQL),
 ]
 
 

@@ -283,3 +283,109 @@ ENRICH_USER_AGENT_SQL = with_clean_events("""
 SELECT event_id, user_agent, browser, os, is_bot, CAST(priority AS INTEGER) AS rule_priority
 FROM ranked WHERE rn = 1
 """)
+
+# Session events with an actor: their own user, else the session's nearest known user.
+IDENTIFIED_EVENTS_SQL = with_clean_events("""
+, s AS (
+  SELECT *,
+         coalesce(user_id,
+                  last_value(user_id IGNORE NULLS) OVER (PARTITION BY session_id ORDER BY event_ts, event_id
+                      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+                  first_value(user_id IGNORE NULLS) OVER (PARTITION BY session_id ORDER BY event_ts, event_id
+                      ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)) AS resolved_user_id
+  FROM clean_events WHERE session_id IS NOT NULL
+)
+SELECT event_id, session_id, user_id, resolved_user_id, coalesce(resolved_user_id, session_id) AS actor,
+       event_ts, event_type, event_name, platform, properties
+FROM s
+""")
+
+# Actor sessions: a pause of more than 30 minutes opens the next one.
+STITCHED_EVENTS_SQL = f"""
+WITH r AS ({IDENTIFIED_EVENTS_SQL}),
+p AS (SELECT *, lag(event_ts) OVER (PARTITION BY actor ORDER BY event_ts, event_id) AS prev FROM r),
+n AS (
+  SELECT *, sum(CASE WHEN prev IS NULL OR event_ts - prev > INTERVAL 30 MINUTE THEN 1 ELSE 0 END)
+              OVER (PARTITION BY actor ORDER BY event_ts, event_id ROWS UNBOUNDED PRECEDING) AS sno
+  FROM p
+)
+SELECT event_id, actor, CAST(sno AS INTEGER) AS session_no, actor || ':' || CAST(sno AS VARCHAR) AS session_key,
+       min(event_ts) OVER (PARTITION BY actor, sno) AS session_start,
+       event_ts, platform, event_type, event_name, properties
+FROM n
+"""
+
+RESOLVE_IDENTITY_SQL = f"""
+SELECT event_id, session_id, user_id, resolved_user_id, actor FROM ({IDENTIFIED_EVENTS_SQL})
+"""
+
+STITCH_SESSIONS_SQL = f"""
+SELECT event_id, actor, session_no, session_key, session_start FROM ({STITCHED_EVENTS_SQL})
+"""
+
+# One row per stitched session with its span, size, entry and exit screens.
+USER_SESSIONS_TABLE_SQL = f"""
+WITH s AS (
+  SELECT *, CASE WHEN json_type(properties, '$.screen_name') = 'VARCHAR'
+                 THEN json_extract_string(properties, '$.screen_name') END AS screen
+  FROM ({STITCHED_EVENTS_SQL})
+), g AS (
+  SELECT session_key, any_value(actor) AS actor, min(event_ts) AS start_ts, max(event_ts) AS end_ts,
+         count(*) AS events,
+         list(screen ORDER BY event_ts, event_id) FILTER (WHERE screen IS NOT NULL) AS screens,
+         count(DISTINCT platform) AS platforms
+  FROM s GROUP BY session_key
+)
+SELECT session_key, actor, start_ts, end_ts,
+       date_diff('microsecond', start_ts, end_ts) / 1e6 AS duration_seconds, events,
+       screens[1] AS entry_screen, screens[-1] AS exit_screen, events = 1 AS bounce, platforms
+FROM g
+"""
+
+# Ordered view, add-to-cart, purchase funnel within 72 hours of each actor's first view.
+FUNNEL_SQL = f"""
+WITH i AS (
+  SELECT actor, event_ts AS ts, event_id AS id, event_name
+  FROM ({IDENTIFIED_EVENTS_SQL}) WHERE event_type = 'interaction'
+),
+s1 AS (
+  SELECT actor, ts, id, ts AS entry FROM (
+    SELECT *, row_number() OVER (PARTITION BY actor ORDER BY ts, id) AS rn FROM i WHERE event_name = 'view')
+  WHERE rn = 1
+),
+s2 AS (
+  SELECT actor, ts, id, entry FROM (
+    SELECT i.actor, i.ts, i.id, p.entry, row_number() OVER (PARTITION BY i.actor ORDER BY i.ts, i.id) AS rn
+    FROM i JOIN s1 p USING (actor)
+    WHERE i.event_name = 'add_to_cart' AND (i.ts > p.ts OR (i.ts = p.ts AND i.id > p.id))
+      AND i.ts <= p.entry + INTERVAL 72 HOUR)
+  WHERE rn = 1
+),
+s3 AS (
+  SELECT actor FROM (
+    SELECT i.actor, row_number() OVER (PARTITION BY i.actor ORDER BY i.ts, i.id) AS rn
+    FROM i JOIN s2 p USING (actor)
+    WHERE i.event_name = 'purchase' AND (i.ts > p.ts OR (i.ts = p.ts AND i.id > p.id))
+      AND i.ts <= p.entry + INTERVAL 72 HOUR)
+  WHERE rn = 1
+),
+steps AS (
+  SELECT 1 AS step, 'view' AS event_name, (SELECT count(*) FROM s1) AS actors
+  UNION ALL SELECT 2, 'add_to_cart', (SELECT count(*) FROM s2)
+  UNION ALL SELECT 3, 'purchase', (SELECT count(*) FROM s3)
+)
+SELECT CAST(step AS INTEGER) AS step, event_name, actors,
+       CAST(actors AS DOUBLE) / (SELECT actors FROM steps WHERE step = 1) AS share_of_entry
+FROM steps
+"""
+
+# Every landed row with the month of its document time, else of its receipt.
+RAW_EVENT_STORE_SQL = f"""
+SELECT event_id, timezone('UTC', received_at) AS received_at, raw_data,
+       strftime(coalesce(
+         CASE WHEN json_valid(raw_data) AND json_type(raw_data) = 'OBJECT'
+               AND regexp_full_match({_str('timestamp', 'raw_data')}, '{_ISO_TIME}')
+              THEN timezone('UTC', try_cast({_str('timestamp', 'raw_data')} AS TIMESTAMPTZ)) END,
+         timezone('UTC', received_at)), '%Y%m') AS event_month
+FROM raw_events
+"""

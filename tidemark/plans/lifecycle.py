@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidemark.operators import cleaning, enrich, families, lifecycle, posture
 from tidemark.plans import inputs
@@ -13,11 +14,12 @@ from tidemark.sources.tables import read_table
 
 
 def raw_event_store(spark: SparkSession, folder: str, dest: str | None = None) -> DataFrame:
-    """Store landed rows by event month and return the stored table."""
+    """Store landed rows whole by event month; return each stored row's id, receipt, text and month."""
     raw = read_table(spark, folder, "raw_events")
     dest = dest or scratch_path(spark, "raw-store")
     sinks.write_raw_events(raw, dest)
-    return sinks.read_raw_store(spark, raw, dest)
+    return sinks.read_raw_store(spark, raw, dest).select(
+        "event_id", "received_at", "raw_data", "event_month")
 
 
 def base_events_table(spark: SparkSession, folder: str, dest: str | None = None) -> DataFrame:
@@ -43,7 +45,9 @@ def clean_events_batch(spark: SparkSession, folder: str, dest: str | None = None
     dest = dest or scratch_path(spark, "processed")
     clean = cleaning.clean_events(raw)
     sinks.write_processed(clean, cleaning.quarantine_events(raw), dest, batch_id)
-    return (spark.read.schema(clean.schema.add("batch_id", "string"))
+    # A copy: ``StructType.add`` would change the DataFrame's own cached schema.
+    stored = T.StructType(clean.schema.fields + [T.StructField("batch_id", T.StringType())])
+    return (spark.read.schema(stored)
             .parquet(f"{dest}/processed").select(*clean.columns))
 
 
