@@ -18,6 +18,9 @@ CASES = [
     (events.stitch_sessions, event_sql.STITCH_SESSIONS_SQL),
     (events.user_sessions_table, event_sql.USER_SESSIONS_TABLE_SQL),
     (events.funnel, event_sql.FUNNEL_SQL),
+    (events.user_journeys, event_sql.USER_JOURNEYS_SQL),
+    (reports.engagement_metrics, event_sql.ENGAGEMENT_METRICS_SQL),
+    (reports.retention_cohorts, event_sql.RETENTION_COHORTS_SQL),
 ]
 
 

@@ -389,3 +389,59 @@ SELECT event_id, timezone('UTC', received_at) AS received_at, raw_data,
          timezone('UTC', received_at)), '%Y%m') AS event_month
 FROM raw_events
 """
+
+# Screen path of each stitched session, runs of one screen collapsed.
+USER_JOURNEYS_SQL = f"""
+WITH s AS (
+  SELECT session_key, actor, event_ts, event_id,
+         CASE WHEN json_type(properties, '$.screen_name') = 'VARCHAR'
+              THEN json_extract_string(properties, '$.screen_name') END AS screen
+  FROM ({STITCHED_EVENTS_SQL})
+), named AS (
+  SELECT *, lag(screen) OVER (PARTITION BY session_key ORDER BY event_ts, event_id) AS prev
+  FROM s WHERE screen IS NOT NULL
+), steps AS (
+  SELECT session_key, any_value(actor) AS actor, list(screen ORDER BY event_ts, event_id) AS full_path
+  FROM named WHERE prev IS DISTINCT FROM screen GROUP BY session_key
+)
+SELECT session_key, actor, full_path[1:20] AS path, CAST(len(full_path) AS INTEGER) AS steps,
+       len(full_path) > 20 AS truncated
+FROM steps
+"""
+
+# Daily, weekly and monthly active users and the daily-to-monthly ratio.
+ENGAGEMENT_METRICS_SQL = f"""
+WITH ud AS (
+  SELECT DISTINCT CAST(event_ts AS DATE) AS day, resolved_user_id AS u
+  FROM ({IDENTIFIED_EVENTS_SQL}) WHERE resolved_user_id IS NOT NULL
+), bounds AS (
+  SELECT min(day) AS lo, max(day) AS hi FROM (SELECT CAST(event_ts AS DATE) AS day FROM ({IDENTIFIED_EVENTS_SQL}))
+), days AS (
+  SELECT CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS day FROM bounds
+), c AS (
+  SELECT d.day,
+         count(DISTINCT ud.u) FILTER (WHERE ud.day = d.day) AS dau,
+         count(DISTINCT ud.u) FILTER (WHERE ud.day > d.day - 7) AS wau,
+         count(DISTINCT ud.u) AS mau
+  FROM days d LEFT JOIN ud ON ud.day BETWEEN d.day - 29 AND d.day
+  GROUP BY d.day
+)
+SELECT day, dau, wau, mau, CASE WHEN mau > 0 THEN CAST(dau AS DOUBLE) / mau END AS stickiness FROM c
+"""
+
+# Share of each weekly first-seen cohort active in each later week.
+RETENTION_COHORTS_SQL = f"""
+WITH a AS (
+  SELECT DISTINCT resolved_user_id AS u, CAST(date_trunc('week', event_ts) AS DATE) AS week
+  FROM ({IDENTIFIED_EVENTS_SQL}) WHERE resolved_user_id IS NOT NULL
+), cohort AS (SELECT u, min(week) AS cohort_week FROM a GROUP BY u),
+sizes AS (SELECT cohort_week, count(*) AS cohort_size FROM cohort GROUP BY cohort_week),
+act AS (
+  SELECT c.cohort_week, CAST(date_diff('day', c.cohort_week, a.week) / 7 AS INTEGER) AS period,
+         count(DISTINCT a.u) AS active
+  FROM a JOIN cohort c USING (u) GROUP BY ALL
+)
+SELECT act.cohort_week, act.period, sizes.cohort_size, act.active,
+       CAST(act.active AS DOUBLE) / sizes.cohort_size AS retention
+FROM act JOIN sizes USING (cohort_week)
+"""
