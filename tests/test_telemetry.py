@@ -3,7 +3,7 @@
 import pytest
 
 from conftest import assert_same_rows, dataset, duck
-from tidemark.plans import events, operations, telemetry_sql
+from tidemark.plans import events, metrics, operations, telemetry_sql
 
 CASES = [
     (events.typed_app_metrics, telemetry_sql.TYPED_APP_METRICS_SQL),
@@ -20,6 +20,7 @@ CASES = [
     (operations.sla_compliance, telemetry_sql.SLA_COMPLIANCE_SQL),
     (operations.cost_analysis_table, telemetry_sql.COST_ANALYSIS_TABLE_SQL),
     (operations.resource_costs, telemetry_sql.RESOURCE_COSTS_SQL),
+    (metrics.align_series, telemetry_sql.ALIGN_SERIES_SQL),
 ]
 
 

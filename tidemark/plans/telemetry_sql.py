@@ -217,3 +217,24 @@ SELECT currency,
 FROM c LEFT JOIN dims USING (resource_id)
 GROUP BY currency, ROLLUP (provider, region, resource_type)
 """
+
+# Latest value of each 'up' series at every 15-second tick within a 5-minute lookback.
+ALIGN_SERIES_SQL = f"""
+WITH p AS (
+  SELECT series_key, labels, value, epoch_us(event_ts) AS t,
+         row_number() OVER (PARTITION BY series_key, event_ts ORDER BY metric_id DESC) AS rn
+  FROM ({TYPED_APP_METRICS_SQL}) WHERE name = 'up'
+), pts AS (SELECT * FROM p WHERE rn = 1),
+bounds AS (
+  SELECT CAST(ceil(epoch_us(min(event_ts)) / 15e6) * 15e6 AS BIGINT) AS lo,
+         CAST(floor(epoch_us(max(event_ts)) / 15e6) * 15e6 AS BIGINT) AS hi
+  FROM app_metrics
+), grid AS (
+  SELECT s.series_key, g.tick
+  FROM (SELECT DISTINCT series_key FROM pts) s
+  CROSS JOIN (SELECT unnest(range(lo, hi + 1, 15000000)) AS tick FROM bounds) g
+)
+SELECT grid.series_key, make_timestamp(grid.tick) AS tick, pts.labels, pts.value
+FROM grid ASOF JOIN pts ON grid.series_key = pts.series_key AND pts.t <= grid.tick
+WHERE pts.t > grid.tick - 300000000
+"""
