@@ -21,6 +21,7 @@ CASES = [
     (operations.cost_analysis_table, telemetry_sql.COST_ANALYSIS_TABLE_SQL),
     (operations.resource_costs, telemetry_sql.RESOURCE_COSTS_SQL),
     (metrics.align_series, telemetry_sql.ALIGN_SERIES_SQL),
+    (metrics.memory_usage_series, telemetry_sql.MEMORY_USAGE_SERIES_SQL),
 ]
 
 

@@ -218,12 +218,13 @@ FROM c LEFT JOIN dims USING (resource_id)
 GROUP BY currency, ROLLUP (provider, region, resource_type)
 """
 
-# Latest value of each 'up' series at every 15-second tick within a 5-minute lookback.
-ALIGN_SERIES_SQL = f"""
+def aligned_series_sql(name: str) -> str:
+    """Latest value of each ``name`` series at every 15-second tick within a 5-minute lookback."""
+    return f"""
 WITH p AS (
   SELECT series_key, labels, value, epoch_us(event_ts) AS t,
          row_number() OVER (PARTITION BY series_key, event_ts ORDER BY metric_id DESC) AS rn
-  FROM ({TYPED_APP_METRICS_SQL}) WHERE name = 'up'
+  FROM ({TYPED_APP_METRICS_SQL}) WHERE name = '{name}'
 ), pts AS (SELECT * FROM p WHERE rn = 1),
 bounds AS (
   SELECT CAST(ceil(epoch_us(min(event_ts)) / 15e6) * 15e6 AS BIGINT) AS lo,
@@ -238,3 +239,22 @@ SELECT grid.series_key, make_timestamp(grid.tick) AS tick, pts.labels, pts.value
 FROM grid ASOF JOIN pts ON grid.series_key = pts.series_key AND pts.t <= grid.tick
 WHERE pts.t > grid.tick - 300000000
 """
+
+
+# Latest value of each 'up' series at every tick.
+ALIGN_SERIES_SQL = aligned_series_sql("up")
+
+_LABEL_KEY = ("array_to_string(list_transform(list_sort(map_entries(labels)), "
+              "lambda e: e.key || '=' || e.value), ',')")
+
+# Percent of memory in use per label set and tick, from total and available memory.
+MEMORY_USAGE_SERIES_SQL = f"""
+WITH total AS (SELECT {_LABEL_KEY} AS lk, tick, labels, value AS total
+               FROM ({aligned_series_sql("node_memory_MemTotal_bytes")})),
+avail AS (SELECT {_LABEL_KEY} AS lk, tick, value AS avail
+          FROM ({aligned_series_sql("node_memory_MemAvailable_bytes")}))
+SELECT total.labels['job'] AS job, total.labels['instance'] AS instance, tick,
+       (total - avail) / total * 100 AS used_pct
+FROM total JOIN avail USING (lk, tick)
+WHERE total <> 0
+"""
