@@ -13,6 +13,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tidemark.session import stored
 from tidemark.sources.tables import read_table
@@ -22,7 +23,7 @@ WINDOW = 13
 PLAIN = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or chr(c).isalnum() else 32 for c in range(256))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def plain(text: pd.Series) -> pd.Series:
     """Texts, given as UTF-8 bytes, in lower case and with spaces between words only."""
     return pd.Series([None if t is None else t.translate(PLAIN).decode() for t in text], dtype=object)
