@@ -247,10 +247,13 @@ def alert_digests(groups_src: DataFrame, bounds: DataFrame, wait_seconds: int =
     g = g.join(F.broadcast(bounds))
     grp = g.groupBy("alertname", "job", "_group").agg(
         F.min(F.unix_micros("fired_at")).alias("gs"),
-        F.max(F.coalesce(F.unix_micros("resolved_at"), F.col("last_tick"))).alias("ge"))
+        F.max(F.coalesce(F.unix_micros("resolved_at"), F.col("last_tick"))).alias("ge"),
+        F.max(F.col("resolved_at").isNull()).alias("open"))
     wait, ivl = wait_seconds * 1_000_000, interval_seconds * 1_000_000
+    # The first check after the end of a group announces that it has resolved.
+    after = F.when(F.col("open"), 0).otherwise(ivl - 1)
     checks = grp.select("alertname", "job", "_group", "gs", "ge", F.explode(
-        F.sequence(F.col("gs") + wait, F.greatest(F.col("ge") + 0, F.col("gs") + wait),
+        F.sequence(F.col("gs") + wait, F.greatest(F.col("ge") + after, F.col("gs") + wait),
                    F.lit(ivl))).alias("check"))
     members = g.select("alertname", "job", "_group", "instance",
                        F.unix_micros("fired_at").alias("fs"),

@@ -170,10 +170,11 @@ def budget_tracking(costs: DataFrame, budgets: DataFrame, as_of: str) -> DataFra
     over = F.when(F.col("mtd") > F.col("budget"), F.col("day"))
     agg = cum.groupBy("currency", "month").agg(
         F.max("mtd").cast("decimal(18,6)").alias("month_to_date"),
-        F.max("day").alias("last_day"), F.first("budget").alias("budget"),
+        F.first("budget").alias("budget"),
         F.min(over).alias("first_day_over_budget"))
-    elapsed = F.dayofmonth("last_day")
-    days = F.dayofmonth(F.last_day("month"))
-    forecast = (F.col("month_to_date") / elapsed * days).cast("decimal(18,6)")
+    # A closed month is complete; the current one has run up to ``as_of``.
+    seconds = F.unix_timestamp(F.add_months("month", 1)) - F.unix_timestamp("month")
+    elapsed = F.least(F.unix_timestamp(as_of_ts) - F.unix_timestamp("month"), seconds)
+    forecast = (F.col("month_to_date") * seconds / elapsed).cast("decimal(18,6)")
     return agg.select("currency", "month", "month_to_date", forecast.alias("forecast"),
                       "budget", "first_day_over_budget")

@@ -172,24 +172,37 @@ def funnel_paths(actors: DataFrame, steps=FUNNEL_STEPS, within: str = "72 hours"
     return out.withColumn("event_name", F.element_at(names, F.col("step")))
 
 
+def all_steps(segments: DataFrame, steps=FUNNEL_STEPS) -> DataFrame:
+    """Every step of the funnel for every segment."""
+    names = F.array(*[F.lit(s) for s in steps])
+    return segments.select("segment", F.posexplode(names).alias("step", "event_name")).withColumn(
+        "step", F.col("step") + 1)
+
+
 def funnel(actors: DataFrame, steps=FUNNEL_STEPS, within: str = "72 hours") -> DataFrame:
-    """Actors reaching each step and their share of step-1 actors."""
-    counts = funnel_paths(actors, steps, within).groupBy("step", "event_name").agg(
-        F.count(F.lit(1)).alias("actors"))
+    """Actors reaching each step, 0 included, and their share of step-1 actors."""
+    reached = funnel_paths(actors, steps, within).groupBy("step").agg(F.count(F.lit(1)).alias("actors"))
+    counts = all_steps(actors.sparkSession.range(1).select(F.lit(None).cast("string").alias("segment")), steps).join(
+        reached, "step", "left").withColumn("actors", F.coalesce("actors", F.lit(0)))
     entry = F.first(F.when(F.col("step") == 1, F.col("actors")), ignorenulls=True).over(
         Window.partitionBy(F.lit(0)))
     return counts.select(F.col("step").cast("int"), "event_name", "actors",
-                         (F.col("actors") / entry).alias("share_of_entry"))
+                         F.try_divide(F.col("actors").cast("double"), entry).alias("share_of_entry"))
 
 
 def conversion_funnels(actors: DataFrame, steps=FUNNEL_STEPS, within: str = "72 hours") -> DataFrame:
     """Funnel split by the platform of each actor's entry event, with step timing."""
     paths = funnel_paths(actors, steps, within)
     secs = (F.unix_micros("ts") - F.unix_micros("prev_ts")) / 1e6
-    agg = paths.groupBy(F.col("entry_platform").alias("segment"), "step", "event_name").agg(
+    reached = paths.groupBy(F.col("entry_platform").alias("segment"), "step").agg(
         F.count(F.lit(1)).alias("actors"), F.median(secs).alias("median_seconds"))
+    grid = all_steps(reached.select("segment").distinct(), steps).alias("g")
+    r = reached.alias("r")
+    agg = grid.join(r, F.col("g.segment").eqNullSafe(F.col("r.segment")) & (F.col("g.step") == F.col("r.step")),
+                    "left").select("g.segment", "g.step", "event_name",
+                                   F.coalesce("actors", F.lit(0)).alias("actors"), "median_seconds")
     w = Window.partitionBy("segment").orderBy("step")
     prev = F.lag("actors").over(w)
     return agg.select("segment", F.col("step").cast("int"), "event_name", "actors",
-                      F.when(F.col("step") > 1, 1 - F.col("actors") / prev).alias("drop_off"),
+                      F.when(F.col("step") > 1, 1 - F.try_divide(F.col("actors").cast("double"), prev)).alias("drop_off"),
                       "median_seconds")

@@ -14,6 +14,7 @@ from tidemark.functions.ids import ANY_UUID
 from tidemark.functions.stats import percentiles, ratio
 from tidemark.functions.text import mask_message, version_parts
 from tidemark.operators.families import normalize_level
+from tidemark.session import stored
 
 
 def trace_tree(spans: DataFrame, max_depth: int = 32) -> DataFrame:
@@ -40,6 +41,8 @@ def trace_tree(spans: DataFrame, max_depth: int = 32) -> DataFrame:
         state = state.join(nxt, ["trace_id", "ptr"], "left").select(
             "trace_id", "span_id", F.coalesce("ptr2", "ptr").alias("ptr"),
             (F.col("dist") + F.coalesce("dist2", F.lit(0))).alias("dist"))
+        # Each round uses the last one twice; stored, it is not worked out again.
+        state = stored(state, "ancestors")
     roots = state.select("trace_id", F.col("span_id").alias("ptr"),
                          (F.col("dist") == 0).alias("_is_root"))
     resolved = state.join(roots, ["trace_id", "ptr"], "left")
@@ -129,8 +132,8 @@ def top_k_per_group(df: DataFrame, keys: list[str], order: list[Column], k: int,
     group over at most ``k * salt_buckets`` survivors, so one huge group is
     never sorted by a single task.
     """
-    salted = df.withColumn("_salt", F.abs(F.hash(F.col(salt_on) if salt_on else F.rand(7)))
-                           % salt_buckets)
+    salted = df.withColumn("_salt", F.pmod(F.hash(F.col(salt_on) if salt_on else F.rand(7)),
+                                               F.lit(salt_buckets)))
     w1 = Window.partitionBy(*keys, "_salt").orderBy(*order)
     first = salted.withColumn("_r", F.row_number().over(w1)).filter(F.col("_r") <= k)
     w2 = Window.partitionBy(*keys).orderBy(*order)

@@ -145,7 +145,7 @@ def typed_custom(spark: SparkSession, folder: str) -> DataFrame:
 
 def system_health(spark: SparkSession, folder: str) -> DataFrame:
     """Health probes are the ``up`` samples each service reports."""
-    m = read_table(spark, folder, "app_metrics").filter(F.col("name") == "up")
+    m = inputs.app_metrics(spark, folder).filter(F.col("name") == "up")
     probes = m.select("service", F.col("event_ts").alias("probed_at"),
                       (F.col("value") == 1).alias("ok"))
     return posture.system_health(probes, read_table(spark, folder, "service_catalog"))
@@ -170,7 +170,7 @@ def read_metadata(spark: SparkSession, folder: str, url: str | None = None,
         df = spark.read.jdbc(url, table, properties=properties or {})
     else:
         df = read_table(spark, folder, table)
-    return df.dropDuplicates([df.columns[0]])
+    return df
 
 
 def enrich_device(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,16 +21,19 @@ def ingest_metric_lines(lines: DataFrame) -> DataFrame:
     ``lines`` has ``line_no`` and ``line``.  Good rows carry ``measurement``,
     ``tags``, ``field``, ``value`` and ``ts``; rejects carry ``error``.
     """
-    ok = F.col("line").rlike(LINE)
+    pairs = F.transform(F.split(F.regexp_extract("line", LINE, 2), ","), lambda t: F.split(t, "=", 2)[0])
+    stamp = F.regexp_extract("line", LINE, 4)
+    ok = (F.col("line").rlike(LINE) & (F.size(F.array_distinct(pairs)) == F.size(pairs))
+          & ((stamp == "") | stamp.try_cast("bigint").isNotNull()))
     parsed = lines.select(
         "line_no", "line", ok.alias("_ok"),
         F.regexp_extract("line", LINE, 1).alias("measurement"),
         F.regexp_extract("line", LINE, 2).alias("_tags"),
         F.regexp_extract("line", LINE, 3).alias("_fields"),
         F.regexp_extract("line", LINE, 4).alias("_ts"))
-    tags = F.when(F.col("_tags") == "", F.create_map().cast("map<string,string>")).otherwise(
+    tags = F.when((F.col("_tags") == "") | ~F.col("_ok"), F.create_map().cast("map<string,string>")).otherwise(
         F.str_to_map(F.substring("_tags", 2, 1 << 30), F.lit(","), F.lit("=")))
-    ts = F.when(F.col("_ts") != "", F.timestamp_micros(F.floor(F.col("_ts").cast("bigint") / 1000)))
+    ts = F.when(F.col("_ts") != "", F.timestamp_micros(F.floor(F.col("_ts").try_cast("bigint") / 1000)))
     fields = F.transform(F.split("_fields", ","), lambda f: F.struct(
         F.split(f, "=", 2)[0].alias("k"), F.split(f, "=", 2)[1].alias("v")))
     numeric = F.filter(fields, lambda f: f["v"].rlike(NUMERIC_FIELD))
@@ -65,7 +68,9 @@ def ingest_metric_scrapes(scrapes: DataFrame) -> DataFrame:
                            F.explode_outer(F.split("body", "\n")).alias("line"))
     samples = lines.filter(F.col("line").rlike(SAMPLE) & ~F.col("line").startswith("#"))
     labels_text = F.regexp_extract("line", SAMPLE, 3)
-    names = F.regexp_extract_all(labels_text, F.lit(LABEL), 1)
+    # A sample's own job and instance make way for those of its target.
+    names = F.transform(F.regexp_extract_all(labels_text, F.lit(LABEL), 1), lambda n: F.when(
+        n.isin("job", "instance"), F.concat(F.lit("exported_"), n)).otherwise(n))
     values = F.regexp_extract_all(labels_text, F.lit(LABEL), 2)
     target = F.map_from_arrays(F.array(F.lit("job"), F.lit("instance")),
                                F.array(F.col("job"), F.col("instance")))
@@ -75,7 +80,7 @@ def ingest_metric_scrapes(scrapes: DataFrame) -> DataFrame:
         F.regexp_extract("line", SAMPLE, 1).alias("name"),
         F.map_filter(labels, lambda k, v: F.lit(True)).alias("labels"),
         F.regexp_extract("line", SAMPLE, 4).try_cast("double").alias("value"),
-        F.when(ts_ms != "", F.timestamp_millis(ts_ms.cast("bigint")))
+        F.when(ts_ms != "", F.timestamp_millis(ts_ms.try_cast("bigint")))
         .otherwise(F.col("scraped_at")).alias("ts"))
     up = scrapes.select(F.lit("up").alias("name"), F.map_from_arrays(
         F.array(F.lit("job"), F.lit("instance")), F.array(F.col("job"), F.col("instance")))

@@ -19,20 +19,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a scan that came back in fewer splits than the cluster has cores.
-
-    Large landed tables arrive as many files and row groups and are left
-    alone; a table written as a single row group would otherwise run its
-    JSON parsing in one task.
-    """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def read_raw_events(spark: SparkSession, folder: str) -> DataFrame:
-    """The landed raw client events, spread over the available cores."""
-    return spread(read_table(spark, folder, "raw_events"))
+    """The landed raw client events."""
+    return read_table(spark, folder, "raw_events")

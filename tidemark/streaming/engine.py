@@ -20,12 +20,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 from typing import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.operators import cleaning
-from tidemark.sources.tables import spread
 
 RAW_COLUMNS = ["event_id", "received_at", "event_ts", "platform", "event_type", "event_name",
                "session_id", "user_id", "properties", "context", "raw_data", "client_ip",
@@ -57,8 +57,11 @@ def with_batch(schema: T.StructType) -> T.StructType:
 
 def latest_by_key(log: DataFrame, keys: list[str], batch: str = "batch_id") -> DataFrame:
     """Rows of the greatest batch per key (the current version of each key)."""
-    top = log.groupBy(*keys).agg(F.max(batch).alias("_top"))
-    return log.join(top, keys).filter(F.col(batch) == F.col("_top")).drop("_top")
+    top = log.groupBy(*(F.col(k).alias(f"_{k}") for k in keys)).agg(F.max(batch).alias("_top"))
+    same = F.col(batch) == F.col("_top")
+    for k in keys:
+        same = same & F.col(k).eqNullSafe(F.col(f"_{k}"))
+    return log.join(top, same).select(*log.columns)
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int, partition: list[str] | None = None):
@@ -80,9 +83,12 @@ class IncrementalEvents:
         return f"{self.root}/{name}"
 
     def _read(self, name: str, schema) -> DataFrame | None:
+        """The stored table, or None before anything has been written."""
         try:
             return self.spark.read.schema(schema).parquet(self.path(name))
-        except Exception:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
 
     def clean_log(self) -> DataFrame | None:
@@ -106,7 +112,7 @@ class IncrementalEvents:
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        checked = cleaning.with_validation(spread(batch.select(*RAW_COLUMNS))).drop("doc")
+        checked = cleaning.with_validation(batch.select(*RAW_COLUMNS)).drop("doc")
         checked = checked.persist()
         try:
             self._process(spark, checked, batch_id)
