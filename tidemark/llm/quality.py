@@ -98,8 +98,12 @@ def fit(labelled: DataFrame, seed: int = SEED) -> QualityModel:
     driver holds one array however large the table is.  Without labelled rows
     every text scores 0.5.
     """
-    rows = (labelled.where("quality is not null").select(F.col("text").cast("binary").alias("text"), "quality")
-            .mapInPandas(_described, "stats array<double>, quality double"))
+    return fit_statistics(describe(labelled, "quality"), seed)
+
+
+def fit_statistics(rows: DataFrame, seed: int = SEED) -> QualityModel:
+    """Like ``fit``, from columns ``stats`` and ``quality``."""
+    rows = rows.where("quality is not null").select("stats", F.col("quality").cast("double").alias("quality"))
     rows = rows.persist()
     try:
         width = len(statistics(b""))
@@ -135,10 +139,15 @@ def fit(labelled: DataFrame, seed: int = SEED) -> QualityModel:
         rows.unpersist()
 
 
-def _described(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        yield pd.DataFrame({"stats": [statistics(t) for t in batch["text"]],
-                            "quality": batch["quality"].astype(float)})
+def describe(docs: DataFrame, key: str) -> DataFrame:
+    """``(key, stats)``: the statistics of each text beside one other column."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame({key: batch[key], "stats": [statistics(t) for t in batch["text"]]})
+
+    return docs.select(F.col(key).cast("long").alias(key), F.col("text").cast("binary").alias("text")).mapInPandas(
+        run, f"{key} long, stats array<double>")
 
 
 def _summed(rows: DataFrame, part) -> tuple:
@@ -183,7 +192,9 @@ def fold(doc_id: Column, folds: int) -> Column:
 def fit_on_training_fold(docs: DataFrame, labels: DataFrame) -> QualityModel:
     """Fit on the labelled documents outside fold 0 of 5, which stays for testing."""
     known = labels.groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    return fit(docs.select("doc_id", "text").join(known, "doc_id").where(fold(F.col("doc_id"), 5) != 0))
+    # Statistics are joined, not texts, so that no text is shuffled.
+    described = describe(docs.where(fold(F.col("doc_id"), 5) != 0), "doc_id")
+    return fit_statistics(described.join(known, "doc_id"))
 
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
