@@ -147,6 +147,30 @@ def filter_events(clean: DataFrame, start: str = "2026-03-01", end: str = "2026-
                                      "session_id", "user_id")
 
 
+def select_fields(clean: DataFrame, fields: list[str] | None = None) -> DataFrame:
+    """Chosen columns of clean events, and values at dotted paths below ``properties`` and ``context``.
+
+    A path's column is named with underscores for dots.  It holds text as it
+    is and any other JSON value as JSON text; absent values, JSON nulls and
+    paths through a value that is no object give null.  Names are compared
+    exactly, and an unknown one raises a ``ValueError``.
+    """
+    if fields is None:
+        fields = ["event_id", "event_ts", "platform", "event_name", "properties.screen_name",
+                  "properties.value", "context.network_info.type"]
+    cols = []
+    for field in fields:
+        head, *names = field.split(".")
+        if field in clean.columns:
+            cols.append(F.col(field))
+        elif head in ("properties", "context") and names and all(names):
+            path = "$" + "".join(f"['{name}']" for name in names)
+            cols.append(F.get_json_object(head, path).alias(field.replace(".", "_")))
+        else:
+            raise ValueError(f"unknown field: {field}")
+    return clean.select(*cols)
+
+
 def paginate_events(clean: DataFrame, size: int = 100, after: tuple | None = None) -> DataFrame:
     """One page of events in ``(event_ts, event_type, event_id)`` order after a cursor.
 

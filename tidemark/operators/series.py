@@ -73,22 +73,26 @@ def align_series(points: DataFrame, bounds: DataFrame, name: str = "up",
     return out.select("series_key", F.timestamp_micros("_tick").alias("tick"), "labels", "value")
 
 
-def instant_rates(points: DataFrame, bounds: DataFrame, name: str,
+def instant_rates(points: DataFrame, bounds: DataFrame, name: str | None = None,
                   matchers: dict | None = None, window_seconds: int = 300,
                   step: int = STEP_SECONDS) -> DataFrame:
     """Per-second rate from the last two points in ``[tick - window, tick]``.
 
     After a counter reset (the value drops) the new value is the increase.
+    Of points at the same instant the one with the greatest ``metric_id``
+    counts.  Without a name every counter series gets its rates.
     """
-    s = select_series(points, name, matchers)
+    s = select_series(points, name, matchers) if name else points.filter("metric_type = 'counter'")
     w = Window.partitionBy("series_key").orderBy("event_ts", "metric_id")
     t = F.unix_micros("event_ts")
+    s = s.withColumn("_later", F.lead("event_ts").over(w)).filter("_later is null or _later > event_ts")
     pairs = s.select("series_key", "labels", t.alias("t2"), F.col("value").alias("v2"),
                      F.lag(t).over(w).alias("t1"), F.lag("value").over(w).alias("v1"),
                      F.lead(t).over(w).alias("t_next"))
     pairs = pairs.filter(F.col("t1").isNotNull() & (F.col("t2") > F.col("t1")))
     dt = (F.col("t2") - F.col("t1")) / F.lit(1e6)
-    rate = F.when(F.col("v2") < F.col("v1"), F.col("v2") / dt).otherwise(
+    # NaN sorts above every number, so it must not pass for a reset.
+    rate = F.when((F.col("v2") < F.col("v1")) & ~F.isnan("v1"), F.col("v2") / dt).otherwise(
         (F.col("v2") - F.col("v1")) / dt)
     # The pair is current from t2 until the next point, and only while t1 stays in the window.
     hi = F.least(F.col("t1") + window_seconds * 1_000_000,

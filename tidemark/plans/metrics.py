@@ -28,6 +28,11 @@ def cpu_busy_series(spark: SparkSession, folder: str) -> DataFrame:
     return series.cpu_busy_series(*_points_and_bounds(spark, folder))
 
 
+def counter_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-second rate of every counter series at each tick."""
+    return series.instant_rates(*_points_and_bounds(spark, folder))
+
+
 def downsample_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return series.downsample_metrics(inputs.app_metrics(spark, folder))
 

@@ -38,6 +38,10 @@ def filter_events(spark: SparkSession, folder: str) -> DataFrame:
     return reports.filter_events(inputs.clean(spark, folder))
 
 
+def select_fields(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.select_fields(inputs.clean(spark, folder))
+
+
 def paginate_events(spark: SparkSession, folder: str) -> DataFrame:
     return reports.paginate_events(inputs.clean(spark, folder))
 
