@@ -51,22 +51,27 @@ def vectors(texts: DataFrame, key: str, weights: DataFrame) -> DataFrame:
 
 
 def match_notices(notices: DataFrame, files: DataFrame, threshold: float = MATCH) -> DataFrame:
-    """``(text, licence, score)`` for each distinct notice text that is close enough to a template."""
+    """``(notice, licence, score)`` for each notice whose text is close enough to a template.
+
+    ``notices`` has ``text`` and its hash, ``notice``.  Repeats only lengthen a
+    vector, which is scaled to unit length anyway, so no text is shuffled.
+    """
     spark = notices.sparkSession
     known = spark.createDataFrame([(i, text) for i, texts in TEMPLATES.items() for text in texts], "licence string, text string")
     known = known.withColumn("template", F.monotonically_increasing_id())
     vocabulary = notices.select("text").union(known.select("text")).select(
         F.explode(terms(F.col("text"))).alias("term")).distinct()
     total = files.count()
-    used = files.select(F.explode(F.array_distinct(terms(F.col("text")))).alias("term")).join(vocabulary, "term")
-    uses = used.groupBy("term").agg(F.count("*").alias("n"))
+    # Counted before the join, so that terms combine ahead of the shuffle.
+    uses = files.select(F.explode(F.array_distinct(terms(F.col("text")))).alias("term")).groupBy("term").agg(
+        F.count("*").alias("n"))
     weights = stored(vocabulary.join(uses, "term", "left").select(
         "term", F.log((total + 2) / (F.coalesce("n", F.lit(0)) + 1)).alias("idf")), "weights")
     ours = vectors(known, "template", weights).withColumnRenamed("w", "v")
-    close = (vectors(notices, "text", weights).join(ours, "term").groupBy("text", "template")
+    close = (vectors(notices, "notice", weights).join(ours, "term").groupBy("notice", "template")
              .agg(F.round(F.sum(F.col("w") * F.col("v")), 9).alias("score")).where(F.col("score") >= threshold))
-    return (close.join(known.select("template", "licence"), "template").groupBy("text")
-            .agg(F.max(F.struct("score", "licence")).alias("best")).select("text", "best.licence", "best.score"))
+    return (close.join(known.select("template", "licence"), "template").groupBy("notice")
+            .agg(F.max(F.struct("score", "licence")).alias("best")).select("notice", "best.licence", "best.score"))
 
 
 def scan_licences(files: DataFrame, id_col: str = "doc_id", threshold: float = MATCH) -> DataFrame:
@@ -84,9 +89,10 @@ def scan_licences(files: DataFrame, id_col: str = "doc_id", threshold: float = M
                           F.array_join(F.slice(parts, 1, F.size(parts) - 1), "/").alias("folder"))
     lines = placed.where(F.col("text").rlike(NOTICE)).select("id", F.explode(F.split("text", "\n")).alias("text"))
     whole = placed.where("is_file and text is not null").select("id", "text")
-    notices = stored(lines.where(F.col("text").rlike(NOTICE)).union(whole).distinct(), "notices")
-    matched = match_notices(notices.select("text").distinct(), placed.select("text"), threshold)
-    own = stored(notices.join(matched, "text").groupBy("id").agg(F.max(F.struct("score", "licence")).alias("own")), "own")
+    notices = stored(lines.where(F.col("text").rlike(NOTICE)).union(whole)
+                     .select("id", "text", F.xxhash64("text").alias("notice")), "notices")
+    matched = match_notices(notices.select("notice", "text"), placed.select("text"), threshold)
+    own = stored(notices.select("id", "notice").join(matched, "notice").groupBy("id").agg(F.max(F.struct("score", "licence")).alias("own")), "own")
     granted = (placed.where("is_file").select("id", "path", "folder").join(own, "id").groupBy("folder")
                .agg(F.max(F.struct("own.score", "own.licence", "path")).alias("grant")))
     # Inheritance is settled once for each directory, not for each file.
