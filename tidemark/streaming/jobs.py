@@ -152,15 +152,18 @@ def run_incremental(spark, source, root, checkpoint, raw_schema, ranges, rules,
 def run_stream_correlate(spark: SparkSession, logs_source: str, spans_source: str, out: str,
                          checkpoint: str, logs_schema, spans_schema,
                          within_seconds: int = 300) -> DataFrame:
-    """Stream-stream interval join of logs and spans of one trace close in event time."""
+    """Stream-stream interval join of logs and spans of one trace close in event time.
+
+    There is no watermark, so rows that land late or out of order still meet
+    their partners.  In return the join state keeps the narrow columns of all
+    rows seen; start a new checkpoint to let go of them.
+    """
     logs = (spark.readStream.schema(logs_schema).parquet(logs_source)
             .select("log_id", F.col("event_ts").alias("log_ts"),
                     F.col("context.trace_id").alias("trace_id"))
-            .filter(F.col("trace_id").isNotNull())
-            .withWatermark("log_ts", f"{within_seconds} seconds"))
+            .filter(F.col("trace_id").isNotNull()))
     spans = (spark.readStream.schema(spans_schema).parquet(spans_source)
-             .select(F.col("trace_id").alias("s_trace_id"), "span_id", "service", "start_time")
-             .withWatermark("start_time", f"{within_seconds} seconds"))
+             .select(F.col("trace_id").alias("s_trace_id"), "span_id", "service", "start_time"))
     bound = F.expr(f"INTERVAL {within_seconds} SECONDS")
     j = logs.join(spans, (F.col("trace_id") == F.col("s_trace_id"))
                   & (F.col("start_time") >= F.col("log_ts") - bound)
