@@ -8,39 +8,45 @@ real size at runtime) and falls back to a shuffled join beyond it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions import json as J
 from tidemark.functions.ids import ipv4_number
 
-# Lookups up to this many rows may be turned into an in-plan expression.
-MAX_RULES_INLINE = 1000
+
+def disjoint_ranges(ranges: DataFrame) -> DataFrame:
+    """``(prefix, low, high, place)``: IPv4 ranges cut so that no two overlap.
+
+    Ranges are listed under every /16 prefix they span and cut at each other's
+    ends.  A piece belongs to the narrowest range over it, ties to the smaller
+    ``range_id``.  ``place`` holds its ``country`` and ``region``.
+    """
+    start = F.col("prefix") * 65536
+    listed = ranges.select(
+        F.explode(F.sequence(F.floor(F.col("ip_from") / 65536), F.floor(F.col("ip_to") / 65536))).alias("prefix"),
+        "ip_from", "ip_to", F.struct((F.col("ip_to") - F.col("ip_from")).alias("width"), "range_id", "country",
+                                     "region").alias("place"))
+    ends = F.array(F.greatest("ip_from", start), F.least(F.col("ip_to") + 1, start + 65536))
+    cuts = listed.select("prefix", F.explode(ends).alias("low")).distinct()
+    following = F.lead("low").over(Window.partitionBy("prefix").orderBy("low"))
+    pieces = cuts.withColumn("high", following - 1).where("high is not null")
+    return (pieces.join(listed, "prefix").where(F.col("low").between(F.col("ip_from"), F.col("ip_to")))
+            .groupBy("prefix", "low", "high").agg(F.min("place").alias("place")))
 
 
 def with_geo(events: DataFrame, ranges: DataFrame) -> DataFrame:
     """Add ``country`` and ``region`` of the narrowest IPv4 range holding ``client_ip``.
 
-    Range join: each range is listed under every /16 prefix it spans, events
-    join on their prefix plus ``between``, and the narrowest candidate (ties
-    by smaller ``range_id``) wins.  Every event keeps exactly one row.
+    The ranges are made disjoint first, so an event meets at most one of them
+    and keeps exactly one row without being grouped again.
     """
-    ev = events.withColumn("_ip", ipv4_number(F.col("client_ip")))
-    by_prefix = ranges.select(
-        F.explode(F.sequence(F.floor(F.col("ip_from") / 65536), F.floor(F.col("ip_to") / 65536)))
-        .alias("_prefix"), "ip_from", "ip_to", "range_id", "country", "region")
-    keyed = ev.withColumn("_prefix", F.floor(F.col("_ip") / 65536))
-    cand = keyed.join(by_prefix, (keyed["_prefix"] == by_prefix["_prefix"])
-                      & keyed["_ip"].between(by_prefix["ip_from"], by_prefix["ip_to"]), "left")
-    best = F.min(F.when(F.col("range_id").isNotNull(), F.struct(
-        (F.col("ip_to") - F.col("ip_from")).alias("w"), F.col("range_id"),
-        F.col("country"), F.col("region"))))
-    keep = [c for c in events.columns if c != "event_id"]
-    return (cand.groupBy("event_id")
-            .agg(*[F.first(c).alias(c) for c in keep], best.alias("_best"))
-            .withColumn("country", F.col("_best.country"))
-            .withColumn("region", F.col("_best.region"))
-            .drop("_best"))
+    places = disjoint_ranges(ranges).select(*(F.col(c).alias(f"_{c}") for c in ("prefix", "low", "high", "place")))
+    ip = F.col("_ip")
+    held = (F.floor(ip / 65536) == F.col("_prefix")) & ip.between(F.col("_low"), F.col("_high"))
+    return (events.withColumn("_ip", ipv4_number(F.col("client_ip"))).join(places, held, "left")
+            .withColumn("country", F.col("_place.country")).withColumn("region", F.col("_place.region"))
+            .drop("_ip", "_prefix", "_low", "_high", "_place"))
 
 
 def enrich_geo(clean: DataFrame, ranges: DataFrame) -> DataFrame:
@@ -48,42 +54,20 @@ def enrich_geo(clean: DataFrame, ranges: DataFrame) -> DataFrame:
         "event_id", "client_ip", "country", "region")
 
 
-def _rules_expr(rules: list, ua: Column, field: str) -> Column:
-    expr = None
-    for r in rules:
-        value = F.lit(r[field])
-        cond = ua.rlike(r["pattern"])
-        expr = F.when(cond, value) if expr is None else expr.when(cond, value)
-    return expr if expr is not None else F.lit(None)
-
-
 def with_user_agent(events: DataFrame, rules: DataFrame) -> DataFrame:
     """Add ``browser``, ``os``, ``is_bot`` and ``rule_priority`` of the first matching rule.
 
-    A rules table of bounded size (checked) becomes one CASE expression with
-    precompiled patterns, evaluated per row inside generated code.  Larger
-    rule sets are matched through a broadcast join and a ``min`` per event.
+    Each distinct user agent is matched to the rules once, and events look up
+    the result.  Null, empty and unmatched agents give nulls.
     """
-    ua = F.col("user_agent")
-    usable = ua.isNotNull() & (ua != "")
-    n = rules.count()
-    if n <= MAX_RULES_INLINE:
-        ordered = [r.asDict() for r in rules.orderBy("priority").collect()]
-        out = events
-        for field, cast in (("browser", "string"), ("os", "string"), ("is_bot", "boolean"),
-                            ("priority", "int")):
-            name = "rule_priority" if field == "priority" else field
-            out = out.withColumn(name, F.when(usable, _rules_expr(ordered, ua, field)).cast(cast))
-        return out
-    cand = events.join(F.broadcast(rules), F.expr("user_agent RLIKE pattern"), "left")
-    best = F.min(F.struct("priority", "browser", "os", "is_bot"))
-    keep = [c for c in events.columns if c != "event_id"]
-    agg = cand.groupBy("event_id").agg(*[F.first(c).alias(c) for c in keep], best.alias("_r"))
-    return agg.select(*events.columns,
-                      F.when(usable, F.col("_r.browser")).alias("browser"),
-                      F.when(usable, F.col("_r.os")).alias("os"),
-                      F.when(usable, F.col("_r.is_bot")).alias("is_bot"),
-                      F.when(usable, F.col("_r.priority")).alias("rule_priority"))
+    agents = events.select(F.col("user_agent").alias("_agent")).where("_agent != ''").distinct()
+    choices = rules.select("pattern", F.struct("priority", "browser", "os", "is_bot").alias("_rule"))
+    found = (agents.join(choices, F.expr("_agent RLIKE pattern")).groupBy("_agent")
+             .agg(F.min("_rule").alias("_rule")))
+    return (events.join(found, F.col("user_agent") == F.col("_agent"), "left")
+            .withColumn("browser", F.col("_rule.browser")).withColumn("os", F.col("_rule.os"))
+            .withColumn("is_bot", F.col("_rule.is_bot"))
+            .withColumn("rule_priority", F.col("_rule.priority").cast("int")).drop("_agent", "_rule"))
 
 
 def enrich_user_agent(clean: DataFrame, rules: DataFrame) -> DataFrame:
@@ -100,22 +84,26 @@ def valid_zones(spark) -> DataFrame:
     return spark.createDataFrame([(n,) for n in names], "zone string")
 
 
+def with_zone_fields(events: DataFrame) -> DataFrame:
+    """Add what tells an event's local time: ``timezone`` and ``stamp``, the timestamp as text, from ``doc``."""
+    return events.withColumn("timezone", J.string_at("doc", "context.timezone")).withColumn(
+        "stamp", J.string_at("doc", "timestamp"))
+
+
 def with_local_time(events: DataFrame, zones: DataFrame) -> DataFrame:
-    """Add ``timezone``, ``zone_source``, ``local_date`` and ``local_hour``.
+    """Add ``zone_source``, ``local_date`` and ``local_hour`` to events that have ``timezone`` and ``stamp``.
 
-    A numeric offset other than +00:00 in the document's timestamp wins; else
-    a valid ``context.timezone``; else UTC, flagged as ``unknown``.  Zone names
-    are validated by joining to the list of valid zones before conversion.
+    A numeric offset other than +00:00 in ``stamp`` wins; else a valid
+    ``timezone``; else UTC, flagged as ``unknown``.  Zone names are validated
+    by joining to the list of valid zones before conversion.
     """
-    d = "doc"
-    ts_text = J.string_at(d, "timestamp")
+    ts_text = F.col("stamp")
     sign = F.regexp_extract(ts_text, OFFSET, 1)
     hh = F.regexp_extract(ts_text, OFFSET, 2)
     mm = F.regexp_extract(ts_text, OFFSET, 3)
     offset_min = F.when(sign != "", (F.when(sign == "-", -1).otherwise(1))
                         * (hh.cast("int") * 60 + mm.cast("int")))
-    ev = (events.withColumn("timezone", J.string_at(d, "context.timezone"))
-          .withColumn("_offset_min", offset_min))
+    ev = events.withColumn("_offset_min", offset_min)
     z = zones.select(F.col("zone").alias("_zone"))
     j = ev.join(z, ev["timezone"] == z["_zone"], "left")
     has_offset = F.col("_offset_min").isNotNull() & (F.col("_offset_min") != 0)
@@ -133,7 +121,7 @@ def with_local_time(events: DataFrame, zones: DataFrame) -> DataFrame:
 
 def normalize_timezone(clean_wide: DataFrame, zones: DataFrame) -> DataFrame:
     inter = clean_wide.filter(F.col("event_type") == "interaction")
-    return with_local_time(inter, zones).select(
+    return with_local_time(with_zone_fields(inter), zones).select(
         "event_id", F.col("event_ts").alias("utc_ts"), "timezone", "zone_source",
         "local_date", "local_hour")
 

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions import json as J
 from tidemark.functions.stats import ratio
 
 ORDER = ["event_ts", "event_id"]
@@ -23,7 +22,7 @@ def _users(identified: DataFrame) -> DataFrame:
 
 def acquisition_channels(identified: DataFrame) -> DataFrame:
     """New users per day by the marketing channel of their first event."""
-    ch = F.lower(F.trim(J.text_at("doc", "properties.channel")))
+    ch = F.lower(F.trim("channel"))
     ev = _users(identified).withColumn("_ch", F.when(ch != "", ch).otherwise(F.lit("direct")))
     first = ev.groupBy("resolved_user_id").agg(F.min(F.struct(*ORDER, "_ch")).alias("f"))
     return (first.groupBy(F.to_date("f.event_ts").alias("day"), F.col("f._ch").alias("channel"))
@@ -69,7 +68,7 @@ def attribution(identified: DataFrame, lookback: str = "7 days") -> DataFrame:
     Touches join purchases on the user plus a time range; weights are
     computed per purchase with windows over its (bounded) touch list.
     """
-    ev = _users(identified).withColumn("campaign", J.text_at("doc", "properties.campaign"))
+    ev = _users(identified)
     purchases = ev.filter(F.col("event_name") == "purchase").select(
         F.col("resolved_user_id").alias("uid"), F.col("event_id").alias("purchase_id"),
         F.col("event_ts").alias("purchase_ts"))
@@ -111,33 +110,31 @@ def attribution(identified: DataFrame, lookback: str = "7 days") -> DataFrame:
             .agg(F.sum("w").alias("credited_purchases")))
 
 
-def engagement_metrics(identified: DataFrame) -> DataFrame:
+def engagement_metrics(identified: DataFrame, events: DataFrame) -> DataFrame:
     """Daily, trailing 7-day and trailing 30-day active users and stickiness.
 
-    Each distinct user-day is expanded into the (at most 30) report days it
-    counts toward, then users are counted per report day.
+    Each distinct user-day is expanded into the 30 report days it counts
+    toward, then users are counted per report day.  Every day from the first to
+    the last one of ``events`` has a row, also without users.
     """
     ud = _users(identified).select("resolved_user_id", F.to_date("event_ts").alias("d")).distinct()
-    bounds = ud.groupBy(F.lit(1).alias("_one")).agg(F.max("d").alias("hi"))
-    exp = ud.withColumn("_one", F.lit(1)).join(F.broadcast(bounds), "_one").select(
-        "resolved_user_id", "d",
-        F.explode(F.sequence("d", F.least(F.date_add("d", 29), F.col("hi")))).alias("day"))
+    exp = ud.select("resolved_user_id", "d", F.explode(F.sequence("d", F.date_add("d", 29))).alias("day"))
     lag = F.datediff("day", "d")
-    return (exp.groupBy("day").agg(
+    active = exp.groupBy("day").agg(
         F.count_distinct(F.when(lag == 0, F.col("resolved_user_id"))).alias("dau"),
         F.count_distinct(F.when(lag <= 6, F.col("resolved_user_id"))).alias("wau"),
         F.count_distinct("resolved_user_id").alias("mau"))
-        .withColumn("stickiness", ratio(F.col("dau"), F.col("mau"))))
+    ends = events.agg(F.to_date(F.min("event_ts")).alias("lo"), F.to_date(F.max("event_ts")).alias("hi"))
+    days = ends.select(F.explode(F.sequence("lo", "hi")).alias("day"))
+    return (days.join(active, "day", "left").na.fill(0, ["dau", "wau", "mau"])
+            .withColumn("stickiness", ratio(F.col("dau"), F.col("mau"))))
 
 
 def feature_usage(identified: DataFrame) -> DataFrame:
     """Uses, actors, share of active actors and rank per screen and element."""
     inter = identified.filter(F.col("event_type") == "interaction")
-    d = "doc"
-    ev = inter.select("actor", J.string_at(d, "properties.screen_name").alias("screen_name"),
-                      J.string_at(d, "properties.element_id").alias("element_id"))
     total = inter.select(F.count_distinct("actor").alias("_all"))
-    agg = (ev.filter(F.col("element_id").isNotNull()).groupBy("screen_name", "element_id")
+    agg = (inter.filter(F.col("element_id").isNotNull()).groupBy("screen_name", "element_id")
            .agg(F.count(F.lit(1)).alias("uses"), F.count_distinct("actor").alias("actors")))
     # ``total`` is a single row, so broadcasting it is size-safe.
     j = agg.join(F.broadcast(total), how="inner")

@@ -2,19 +2,23 @@
 
 Events of one actor are ordered by ``(event_ts, event_id)``.  Per-event
 results that depend on neighbours (identity fill, session breaks, repeated
-screens) use windows partitioned by session or actor; per-actor results such
+screens) use windows over one hour of a session or actor.  What crosses the
+hours is carried by a table with one row per hour, so an actor that sends a
+large share of all events is never sorted in one task.  Per-actor results such
 as funnel steps are joins followed by ``min(struct(...))`` aggregations, which
 combine map-side and let adaptive execution split a hot actor's join.
+
+Events need a time, as clean events have.  Inputs are read several times, so
+pass stored ones.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions import json as J
-
 ORDER = ["event_ts", "event_id"]
+HOUR = "date_trunc('hour', event_ts)"
 
 
 def with_identity(events: DataFrame) -> DataFrame:
@@ -23,15 +27,24 @@ def with_identity(events: DataFrame) -> DataFrame:
     An anonymous event takes the user of the latest earlier event of its
     session that has one, else the earliest later one.
     """
-    s = events.filter(F.col("session_id").isNotNull())
-    w = Window.partitionBy("session_id").orderBy(*ORDER)
+    s = events.filter(F.col("session_id").isNotNull()).withColumn("_hour", F.expr(HOUR))
+    named = F.when(F.col("user_id").isNotNull(), F.struct(*ORDER, "user_id"))
+    hours = s.groupBy("session_id", "_hour").agg(F.min(named)["user_id"].alias("_first"),
+                                                 F.max(named)["user_id"].alias("_last"))
+    w = Window.partitionBy("session_id").orderBy("_hour")
+    hours = hours.select(
+        "session_id", "_hour",
+        F.last("_last", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1)).alias("_earlier"),
+        F.first("_first", ignorenulls=True).over(w.rowsBetween(1, Window.unboundedFollowing)).alias("_later"))
+    w = Window.partitionBy("session_id", "_hour").orderBy(*ORDER)
     before = F.last("user_id", ignorenulls=True).over(
         w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     after = F.first("user_id", ignorenulls=True).over(
         w.rowsBetween(Window.currentRow, Window.unboundedFollowing))
-    resolved = F.coalesce(F.col("user_id"), before, after)
-    return (s.withColumn("resolved_user_id", resolved)
-             .withColumn("actor", F.coalesce(F.col("resolved_user_id"), F.col("session_id"))))
+    filled = s.withColumn("_before", before).withColumn("_after", after).join(hours, ["session_id", "_hour"])
+    resolved = F.coalesce("user_id", "_before", "_earlier", "_after", "_later")
+    return (filled.select(*events.columns, resolved.alias("resolved_user_id"))
+            .withColumn("actor", F.coalesce(F.col("resolved_user_id"), F.col("session_id"))))
 
 
 def resolve_identity(clean: DataFrame) -> DataFrame:
@@ -45,17 +58,31 @@ def with_sessions(events: DataFrame, gap: str = "30 minutes", actor: str = "acto
     Adds ``session_no`` (from 1), ``session_key`` (``actor:session_no``) and
     ``session_start``.
     """
-    w = Window.partitionBy(actor).orderBy(*ORDER)
-    prev_ts = F.lag("event_ts").over(w)
-    gap_s = F.expr(f"INTERVAL {gap}")
-    starts = F.when(prev_ts.isNull() | (F.col("event_ts") > prev_ts + gap_s), 1).otherwise(0)
-    numbered = events.withColumn("_start", starts).withColumn(
-        "session_no", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding,
-                                                         Window.currentRow)).cast("int"))
-    ws = Window.partitionBy(actor, "session_no")
-    return (numbered.drop("_start")
-            .withColumn("session_key", F.concat_ws(":", F.col(actor), F.col("session_no")))
-            .withColumn("session_start", F.min("event_ts").over(ws)))
+    pause = F.expr(f"INTERVAL {gap}")
+    w = Window.partitionBy(actor, "_hour").orderBy(*ORDER)
+    so_far = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Whether the first event of an hour starts a session is settled from the hour before it.
+    broke = F.col("event_ts") > F.lag("event_ts").over(w) + pause
+    marked = events.withColumn("_hour", F.expr(HOUR)).withColumn("_start", F.when(broke, F.col("event_ts")))
+    hours = marked.groupBy(actor, "_hour").agg(
+        F.min("event_ts").alias("_from"), F.max("event_ts").alias("_to"),
+        F.count("_start").alias("_starts"), F.max("_start").alias("_latest"))
+    wh = Window.partitionBy(actor).orderBy("_hour")
+    last_seen = F.lag("_to").over(wh)
+    hours = hours.withColumn("_opened", F.when(last_seen.isNull() | (F.col("_from") > last_seen + pause),
+                                               F.col("_from")))
+    all_starts = F.sum(F.col("_starts") + F.col("_opened").isNotNull().cast("int")).over(
+        wh.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    carried = F.last(F.coalesce("_latest", "_opened"), ignorenulls=True).over(
+        wh.rowsBetween(Window.unboundedPreceding, -1))
+    hours = hours.select(actor, "_hour", (all_starts - F.col("_starts")).alias("_base"),
+                         F.coalesce(F.col("_opened"), carried).alias("_open_since"))
+    numbered = (marked.withColumn("_n", F.count("_start").over(so_far))
+                .withColumn("_since", F.last("_start", ignorenulls=True).over(so_far))
+                .join(hours, [actor, "_hour"]))
+    return (numbered.select(*events.columns, (F.col("_base") + F.col("_n")).cast("int").alias("session_no"),
+                            F.coalesce("_since", "_open_since").alias("session_start"))
+            .withColumn("session_key", F.concat_ws(":", F.col(actor), F.col("session_no"))))
 
 
 def stitch_sessions(identified: DataFrame, gap: str = "30 minutes") -> DataFrame:
@@ -63,21 +90,16 @@ def stitch_sessions(identified: DataFrame, gap: str = "30 minutes") -> DataFrame
         "event_id", "actor", "session_no", "session_key", "session_start")
 
 
-def _screen() -> Column:
-    return J.string_at("doc", "properties.screen_name")
-
-
 def user_sessions_table(sessions: DataFrame) -> DataFrame:
     """Per stitched session: span, size, entry and exit screen, bounce and platforms.
 
-    ``sessions`` is ``with_sessions`` output that still has ``doc``.
+    ``sessions`` is ``with_sessions`` output with ``screen_name``.
     """
-    s = sessions.withColumn("screen_name", _screen())
     first_screen = F.min(F.when(F.col("screen_name").isNotNull(),
                                 F.struct(*ORDER, "screen_name")))
     last_screen = F.max(F.when(F.col("screen_name").isNotNull(),
                                F.struct(*ORDER, "screen_name")))
-    agg = s.groupBy("session_key", "actor").agg(
+    agg = sessions.groupBy("session_key", "actor").agg(
         F.min("event_ts").alias("start_ts"), F.max("event_ts").alias("end_ts"),
         F.count(F.lit(1)).alias("events"),
         first_screen.screen_name.alias("entry_screen"),
@@ -92,13 +114,30 @@ def user_sessions_table(sessions: DataFrame) -> DataFrame:
 
 
 def collapsed_steps(sessions: DataFrame) -> DataFrame:
-    """Screen steps per session with consecutive repeats collapsed, numbered from 1."""
-    s = sessions.withColumn("screen_name", _screen()).filter(F.col("screen_name").isNotNull())
-    w = Window.partitionBy("session_key").orderBy(*ORDER)
-    s = s.withColumn("_prev", F.lag("screen_name").over(w))
-    steps = s.filter(F.col("_prev").isNull() | (F.col("_prev") != F.col("screen_name")))
-    return steps.withColumn("step", F.row_number().over(w)).select(
-        "session_key", "actor", "step", "screen_name")
+    """Screen steps per session with consecutive repeats collapsed, numbered from 1.
+
+    ``previous`` is the screen of the step before, null at the first one.
+    """
+    keys = ["session_key", "_hour"]
+    w = Window.partitionBy(*keys).orderBy(*ORDER)
+    s = (sessions.filter(F.col("screen_name").isNotNull()).withColumn("_hour", F.expr(HOUR))
+         .select(*keys, "actor", *ORDER, "screen_name", F.lag("screen_name").over(w).alias("_prev")))
+    s = s.withColumn("_new", F.coalesce(F.col("_prev") != F.col("screen_name"), F.lit(False)).cast("int"))
+    seen = F.struct(*ORDER, "screen_name")
+    hours = s.groupBy(*keys).agg(F.min(seen)["screen_name"].alias("_first"),
+                                 F.max(seen)["screen_name"].alias("_last"), F.sum("_new").alias("_steps"))
+    wh = Window.partitionBy("session_key").orderBy("_hour")
+    hours = hours.withColumn("_left", F.lag("_last").over(wh))
+    # The first screen of an hour is a step unless the hour before ended on it.
+    hours = hours.withColumn("_opens", F.coalesce(F.col("_left") != F.col("_first"), F.lit(True)))
+    total = F.sum(F.col("_steps") + F.col("_opens").cast("int")).over(
+        wh.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    hours = hours.select(*keys, "_left", "_opens", (total - F.col("_steps")).alias("_base"))
+    numbered = s.withColumn("_n", F.sum("_new").over(
+        w.rowsBetween(Window.unboundedPreceding, Window.currentRow))).join(hours, keys)
+    steps = numbered.filter((F.col("_new") == 1) | (F.col("_prev").isNull() & F.col("_opens")))
+    return steps.select("session_key", "actor", (F.col("_base") + F.col("_n")).cast("int").alias("step"),
+                        "screen_name", F.coalesce("_prev", "_left").alias("previous"))
 
 
 def user_journeys(sessions: DataFrame, max_steps: int = 20) -> DataFrame:
@@ -119,12 +158,11 @@ def user_journeys(sessions: DataFrame, max_steps: int = 20) -> DataFrame:
 def user_flows(sessions: DataFrame) -> DataFrame:
     """Screen-to-screen transitions over full collapsed paths, with entry and exit."""
     steps = collapsed_steps(sessions)
-    w = Window.partitionBy("session_key").orderBy("step")
-    nxt = F.coalesce(F.lead("screen_name").over(w), F.lit("(exit)"))
-    inner = steps.select(F.col("screen_name").alias("from_screen"), nxt.alias("to_screen"))
-    entries = steps.filter(F.col("step") == 1).select(
-        F.lit("(entry)").alias("from_screen"), F.col("screen_name").alias("to_screen"))
-    counts = inner.unionByName(entries).groupBy("from_screen", "to_screen").agg(
+    moves = steps.select(F.coalesce("previous", F.lit("(entry)")).alias("from_screen"),
+                         F.col("screen_name").alias("to_screen"))
+    exits = steps.groupBy("session_key").agg(F.max(F.struct("step", "screen_name")).alias("end")).select(
+        F.col("end.screen_name").alias("from_screen"), F.lit("(exit)").alias("to_screen"))
+    counts = moves.unionByName(exits).groupBy("from_screen", "to_screen").agg(
         F.count(F.lit(1)).alias("transitions"))
     total = F.sum("transitions").over(Window.partitionBy("from_screen"))
     return counts.withColumn("probability", F.col("transitions") / total)

@@ -3,18 +3,28 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.operators import cleaning, families, sequences
 from tidemark.plans import inputs
+from tidemark.session import scratch_path, stored
 from tidemark.sources.tables import read_table
 
 
 def quarantine_events(spark: SparkSession, folder: str) -> DataFrame:
-    return cleaning.quarantine_events(inputs.raw(spark, folder))
+    """Store the failing raw rows with all their errors; return the stored rows."""
+    return stored(cleaning.quarantine_events(inputs.raw(spark, folder)), "quarantine")
 
 
-def event_receipts(spark: SparkSession, folder: str) -> DataFrame:
-    return cleaning.event_receipts(inputs.raw(spark, folder))
+def event_receipts(spark: SparkSession, folder: str, log: str | None = None) -> DataFrame:
+    """Append the outcome of each delivery to the status log ``log``; return the latest outcome of each."""
+    receipts = cleaning.event_receipts(inputs.raw(spark, folder)).withColumn("attempted_at", F.current_timestamp())
+    log = log or scratch_path(spark, "status")
+    receipts.write.mode("append").parquet(log)
+    delivery, outcome = ["event_id", "received_at", "raw_data"], ["status", "error_message", "duplicate"]
+    latest = spark.read.schema(receipts.schema).parquet(log).groupBy(*delivery).agg(
+        F.max(F.struct("attempted_at", *outcome)).alias("latest"))
+    return latest.select(*delivery, *(f"latest.{c}" for c in outcome))
 
 
 def clean_events(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,7 +67,7 @@ def unify_events(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def resolve_identity(spark: SparkSession, folder: str) -> DataFrame:
-    return sequences.resolve_identity(inputs.clean(spark, folder))
+    return sequences.resolve_identity(inputs.ordered(spark, folder))
 
 
 def stitch_sessions(spark: SparkSession, folder: str) -> DataFrame:

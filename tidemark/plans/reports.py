@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators import clients, enrich, insights, reports, video
+from tidemark.operators import clients, enrich, insights, reports, sequences, video
 from tidemark.plans import inputs
 from tidemark.sources.tables import read_table
 
@@ -135,7 +135,8 @@ def attribution(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def engagement_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    return insights.engagement_metrics(inputs.identified(spark, folder))
+    events = inputs.ordered(spark, folder)
+    return insights.engagement_metrics(sequences.with_identity(events), events)
 
 
 def feature_usage(spark: SparkSession, folder: str) -> DataFrame:

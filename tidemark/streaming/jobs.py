@@ -82,7 +82,7 @@ def processed_view(ranges: DataFrame, rules: DataFrame, zones: DataFrame) -> Vie
     def compute(rows):
         geo = enrich.with_geo(rows, ranges)
         ua = enrich.with_user_agent(geo, rules)
-        local = enrich.with_local_time(_doc(ua), zones)
+        local = enrich.with_local_time(enrich.with_zone_fields(_doc(ua)), zones)
         inter = F.col("event_type") == "interaction"
         return local.select("event_id", "event_ts", "platform", "event_type", "event_name",
                             "user_id", "country", "region", "browser", "os", "is_bot",
