@@ -51,7 +51,7 @@ def ordered(spark: SparkSession, folder: str) -> DataFrame:
 
 def identified(spark: SparkSession, folder: str) -> DataFrame:
     """Clean events that have a session, with ``resolved_user_id`` and ``actor``."""
-    return sequences.with_identity(ordered(spark, folder))
+    return stored(sequences.with_identity(ordered(spark, folder)), "identified")
 
 
 def interaction_actors(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import clients, enrich, insights, reports, sequences, video
 from tidemark.plans import inputs
+from tidemark.session import stored
 from tidemark.sources.tables import read_table
 
 
@@ -165,7 +166,7 @@ def located_interactions(spark: SparkSession, folder: str) -> DataFrame:
     """Identified interactions with geo country and local time attached."""
     ev = inputs.interaction_actors(spark, folder)
     ev = enrich.with_geo(ev, read_table(spark, folder, "ip_ranges"))
-    return enrich.with_local_time(ev, enrich.valid_zones(spark))
+    return stored(enrich.with_local_time(ev, enrich.valid_zones(spark)), "located")
 
 
 def access_patterns(spark: SparkSession, folder: str) -> DataFrame:
