@@ -151,6 +151,15 @@ def test_passages(spark):
     assert texts[2][row.start:row.end] == changed and texts[0][row.source_start:row.source_end] == shared
 
 
+@pytest.mark.parametrize("apart", [40, 200, 1500])
+def test_two_passages_in_a_pair_of_documents(spark, apart):
+    first, second = prose(21, 300), prose(22, 60)
+    texts = [f"{first} {prose(23, apart)} {second}", f"{first} {prose(24, apart)} {second}"]
+    got = passages.repeated_passages(documents(spark, texts)).collect()
+    assert sorted(texts[1][r.start:r.end] for r in got) == sorted([first, second])
+    assert all(texts[0][r.source_start:r.source_end] == texts[1][r.start:r.end] for r in got)
+
+
 def test_main_text(spark):
     page = ("<html><head><title>T</title></head><body><nav><a href='/'>Home</a></nav><div class=ad>Buy now</div><article>"
             "<h1>A &amp; B</h1><p>First  <b>bold</b> line.<p>Second one.</article><footer>&copy; me</footer></body></html>")

@@ -4,7 +4,7 @@ Shared k-mers of words are seeds.  Each seed ties the documents that hold it to
 the one with the smallest id, so a passage shared by n documents gives n ties.
 Seeds in the same order in both documents are chained; a Fenwick tree finds the
 best predecessor under a cost for gaps.  Each chain is then aligned word by
-word and extended at both ends.
+word, extended at both ends, and cut where the texts differ too much.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ from tidemark.sources.tables import read_table
 K = 6  # words in a seed
 SPAN = 10  # of so many seeds in a row, the one with the least hash is used: any 15 equal words share one
 GAP = 0.002  # cost of a skipped byte, in seeds
+REACH = 400  # longest gap in a chain, in bytes
 AROUND = 400  # bytes beside a chain in which its ends are sought
 MIN_WORDS = 50
 MIN_MATCH = 0.8
@@ -73,12 +74,14 @@ def chains(here: np.ndarray, there: np.ndarray) -> list[list[int]]:
 
     The score of a chain is its number of seeds less the cost of its gaps.
     Moving that cost to the two ends makes the best predecessor a prefix
-    maximum over the offsets in the other text.
+    maximum over the offsets in the other text.  Every seed is in one chain:
+    what follows a better chain is a chain of its own, and so is what lies
+    beyond a gap of more than ``REACH`` bytes.
     """
     order = np.lexsort((-there, here))
     rank = np.searchsorted(np.unique(there), there) + 1
     tree: list[tuple[float, int]] = [(-np.inf, -1)] * (int(rank.max()) + 1)
-    score, before, root = {}, {}, {}
+    score, before = {}, {}
     for i in order.tolist():
         at, best = int(rank[i]) - 1, (-np.inf, -1)
         while at > 0:
@@ -88,24 +91,22 @@ def chains(here: np.ndarray, there: np.ndarray) -> list[list[int]]:
         joined = best[0] - ahead
         score[i] = 1 + max(joined, 0.0)
         before[i] = best[1] if joined > 0 else -1
-        root[i] = root[before[i]] if before[i] >= 0 else i
         at, now = int(rank[i]), (score[i] + ahead, i)
         while at < len(tree):
             tree[at] = max(tree[at], now)
             at += at & -at
-    ends: dict[int, int] = {}
-    for i in order.tolist():
-        if root[i] not in ends or score[i] > score[ends[root[i]]]:
-            ends[root[i]] = i
-    found = []
-    for i in ends.values():
+    found, used = [], set()
+    for i in sorted(score, key=score.get, reverse=True):
         chain = []
-        while i >= 0:
+        while i >= 0 and i not in used:
+            if chain and max(here[chain[-1]] - here[i], there[chain[-1]] - there[i]) > REACH:
+                found.append(chain[::-1])
+                chain = []
+            used.add(i)
             chain.append(i)
             i = before[i]
-        if len(chain) > 1:
-            found.append(chain[::-1])
-    return found
+        found.append(chain[::-1])
+    return [chain for chain in found if len(chain) > 1]
 
 
 def common_words(a: list[bytes], b: list[bytes]) -> int:
@@ -132,23 +133,66 @@ def extended(a: list[bytes], b: list[bytes]) -> int:
     return length
 
 
-def align(mine: bytes, other: bytes, anchors: list[tuple[int, int]]) -> tuple[int, int, int, int, int, int]:
-    """Align two slices through their anchors: byte range in each, words covered here, and words equal in both."""
+def align(mine: bytes, other: bytes, anchors: list[tuple[int, int]],
+          min_match: float = MIN_MATCH) -> list[tuple[int, int, int, int, int, int]]:
+    """Align two slices through their anchors and cut out the parts that match.
+
+    For each part: byte range in each slice, words covered here, and words equal in both.
+    """
     a, b = mine.translate(PLAIN), other.translate(PLAIN)
     (a0, b0), (a1, b1) = anchors[0], anchors[-1]
-    left, right = a[:a0].split(), b[:b0].split()
-    grown = extended(left[::-1], right[::-1])
-    same = sum(x == y for x, y in zip(left[::-1][:grown], right[::-1][:grown]))
-    start, start_b = _back(a, a0, grown), _back(b, b0, grown)
-    covered = grown
+    left, right = a[:a0].split()[::-1], b[:b0].split()[::-1]
+    grown = extended(left, right)
+    # Stretches of both texts: start here, start there, end here, end there, words, equal words.
+    parts = [(_back(a, a0, grown), _back(b, b0, grown), a0, b0, grown, _equal(left, right, grown))]
     for (s, t), (e, f) in zip(anchors, anchors[1:]):
-        here = a[s:e].split()
-        covered += len(here)
-        same += common_words(here, b[t:f].split())
-    tail, tail_b = a[a1:].split(), b[b1:].split()
-    more = extended(tail, tail_b)
-    same += sum(x == y for x, y in zip(tail[:more], tail_b[:more]))
-    return start, _ahead(a, a1, more), start_b, _ahead(b, b1, more), covered + more, same
+        here, there = a[s:e].split(), b[t:f].split()
+        if here == there:
+            parts.append((s, t, e, f, len(here), len(here)))
+            continue
+        # The words beside the anchors still belong to them; only what is between them may part two passages.
+        head = extended(here, there)
+        tail = extended(here[head:][::-1], there[head:][::-1])
+        s1, t1 = _ahead(a[:e], s, head), _ahead(b[:f], t, head)
+        e1, f1 = _back(a, e, tail), _back(b, f, tail)
+        between, across = here[head:len(here) - tail], there[head:len(there) - tail]
+        parts += [(s, t, s1, t1, head, _equal(here, there, head)),
+                  (s1, t1, e1, f1, len(between), common_words(between, across)),
+                  (e1, f1, e, f, tail, _equal(here[::-1], there[::-1], tail))]
+    here, there = a[a1:].split(), b[b1:].split()
+    more = extended(here, there)
+    parts.append((a1, b1, _ahead(a, a1, more), _ahead(b, b1, more), more, _equal(here, there, more)))
+    found = []
+    for i, j in matching([same - min_match * words for *_, words, same in parts]):
+        (s, t, *_), (_, _, e, f, *_) = parts[i], parts[j - 1]
+        found.append((s, len(a[:e].rstrip()), t, len(b[:f].rstrip()), sum(p[4] for p in parts[i:j]),
+                      sum(p[5] for p in parts[i:j])))
+    return found
+
+
+def matching(gains: list[float]) -> list[tuple[int, int]]:
+    """All maximal runs with a positive sum (Ruzzo and Tompa), as ranges of indexes."""
+    runs: list[tuple[int, int, float, float]] = []  # start, end, sum before it, sum at its end
+    total = 0.0
+    for i, gain in enumerate(gains):
+        start, low = i, total
+        total += gain
+        if gain <= 0:
+            continue
+        while True:
+            at = len(runs) - 1
+            while at >= 0 and runs[at][2] >= low:
+                at -= 1
+            if at < 0 or runs[at][3] >= total:
+                break
+            start, low = runs[at][0], runs[at][2]
+            del runs[at:]
+        runs.append((start, i + 1, low, total))
+    return [run[:2] for run in runs]
+
+
+def _equal(a: list[bytes], b: list[bytes], words: int) -> int:
+    return sum(x == y for x, y in zip(a[:words], b[:words]))
 
 
 def _back(text: bytes, at: int, words: int) -> int:
@@ -214,8 +258,8 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, min_match: fl
             rows = []
             for r in batch.itertuples(index=False):
                 anchors = list(zip((r.here - r.low).tolist(), (r.there - r.source_low).tolist()))
-                s, e, t, f, words, same = align(r.part, r.source_part, anchors)
-                rows.append((r.doc_id, s + r.low, e + r.low, r.source, t + r.source_low, f + r.source_low, words, same))
+                rows += [(r.doc_id, s + r.low, e + r.low, r.source, t + r.source_low, f + r.source_low, words, same)
+                         for s, e, t, f, words, same in align(r.part, r.source_part, anchors, min_match)]
             yield pd.DataFrame(rows, columns=["doc_id", "start", "end", "source_doc_id", "source_start", "source_end",
                                               "n_words", "n_equal"])
 
