@@ -84,6 +84,8 @@ def blocks(page: str | None) -> list[Block]:
                 while open_.pop()[0] != tag:
                     pass
             links = 0
+        elif tag == "svg" and rest.endswith("/"):
+            continue
         elif tag in RAW:
             close = re.compile(rf"</{tag}\b[^>]*>", re.I).search(page, at)
             at = close.end() if close else len(page)
