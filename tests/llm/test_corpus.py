@@ -66,6 +66,13 @@ def test_lines_keep_the_first(spark):
     assert lines.dedup_lines(docs).columns == docs.columns
 
 
+def test_lines_with_one_changed_character(spark):
+    words = "apple bread chair dance eagle flame grape house igloo joker"
+    link = "://example.org/" + prose(31, 30).replace(" ", "")
+    docs = documents(spark, [words, words.replace("eagle", "oagle"), "http" + link, "https" + link])
+    assert [r.text for r in lines.dedup_lines(docs).orderBy("doc_id").collect()] == [words, "", "http" + link, ""]
+
+
 def test_contamination(spark):
     item, short = prose(8, 30), "alpha beta"
     texts = [f"before {item.upper()}, after", " ".join(item.split()[:12]), "x alpha-beta y alpha", prose(9, 5), *ODD]
@@ -163,10 +170,12 @@ def test_two_passages_in_a_pair_of_documents(spark, apart):
 def test_main_text(spark):
     page = ("<html><head><title>T</title></head><body><nav><a href='/'>Home</a></nav><div class=ad>Buy now</div><article>"
             "<h1>A &amp; B</h1><p>First  <b>bold</b> line.<p>Second one.</article><footer>&copy; me</footer></body></html>")
-    pages = spark.createDataFrame([(1, "u", page), (2, None, None), (3, "u", "")], "page_id long, url string, html string")
+    icon = page.replace("<article>", "<svg class='icon' viewBox='0 0 9 9'/><article>")
+    pages = spark.createDataFrame([(1, "u", page), (2, None, None), (3, "u", ""), (4, "u", icon)],
+                                  "page_id long, url string, html string")
     model = html_text.train(html_text.sample_pages())
     got = {r.page_id: (r.text, r.n_chars) for r in html_text.extract_main_text(pages, model).collect()}
-    assert got == {1: ("A & B\nFirst bold line.\nSecond one.", 34), 2: ("", 0), 3: ("", 0)}
+    assert got == {1: ("A & B\nFirst bold line.\nSecond one.", 34), 2: ("", 0), 3: ("", 0), 4: got[1]}
 
 
 def test_licences_are_inherited(spark):
