@@ -73,6 +73,17 @@ def test_lines_with_one_changed_character(spark):
     assert [r.text for r in lines.dedup_lines(docs).orderBy("doc_id").collect()] == [words, "", "http" + link, ""]
 
 
+def test_bands_find_short_similar_lines(spark):
+    draw = random.Random(6)
+    rows = []
+    for i in range(4000):
+        union = [draw.getrandbits(64) - (1 << 63) for _ in range(20)]
+        rows += [(i, union[:18]), (i, union[:16] + union[18:])]
+    signed = lines.with_bands(spark.createDataFrame(rows, "pair long, hashes array<long>"))
+    found = signed.selectExpr("pair", "explode(bands) as band").groupBy("pair", "band").count().where("count > 1")
+    assert found.select("pair").distinct().count() >= 0.993 * 4000
+
+
 def test_contamination(spark):
     item, short = prose(8, 30), "alpha beta"
     texts = [f"before {item.upper()}, after", " ".join(item.split()[:12]), "x alpha-beta y alpha", prose(9, 5), *ODD]
@@ -167,6 +178,27 @@ def test_two_passages_in_a_pair_of_documents(spark, apart):
     assert all(texts[0][r.source_start:r.source_end] == texts[1][r.start:r.end] for r in got)
 
 
+def test_passages_with_changed_words(spark):
+    draw = random.Random(8)
+    texts = [prose(100 + i, 200) for i in range(120)]
+    for i in range(60):
+        words = texts[i].split()[40:140]
+        for at in draw.sample(range(100), 5 + i % 4 * 4):
+            words[at] = "changed"
+        texts[60 + i] = f"{prose(300 + i, 40)} {' '.join(words)} {prose(400 + i, 40)}"
+    got = {(r.doc_id, r.source_doc_id) for r in passages.repeated_passages(documents(spark, texts)).collect()}
+    assert got == {(60 + i, i) for i in range(60)}
+
+
+def test_passage_of_phrases_that_other_documents_have(spark):
+    phrases = [prose(500 + i, 10) for i in range(6)]
+    whole = " ".join(phrases)
+    texts = [f"{prose(510 + i, 30)} {p} {prose(520 + i, 30)}" for i, p in enumerate(phrases)]
+    texts += [f"{prose(530, 30)} {whole} {prose(531, 30)}", f"{prose(532, 30)} {whole} {prose(533, 300)} {whole}"]
+    got = passages.repeated_passages(documents(spark, texts)).collect()
+    assert [(r.doc_id, r.source_doc_id, texts[7][r.start:r.end]) for r in got] == [(7, 6, whole)] * 2
+
+
 def test_main_text(spark):
     page = ("<html><head><title>T</title></head><body><nav><a href='/'>Home</a></nav><div class=ad>Buy now</div><article>"
             "<h1>A &amp; B</h1><p>First  <b>bold</b> line.<p>Second one.</article><footer>&copy; me</footer></body></html>")
