@@ -22,8 +22,8 @@ from tidemark.llm.decontaminate import PLAIN
 from tidemark.session import stored
 from tidemark.sources.tables import read_table
 
-K = 6  # words in a seed
-SPAN = 10  # of so many seeds in a row, the one with the least hash is used: any 15 equal words share one
+K = 4  # words in a seed: 50 words with 10 of them replaced still share seven seeds
+STEP = 64  # bytes between the seeds that stand for a run of equal text
 GAP = 0.002  # cost of a skipped byte, in seeds
 REACH = 400  # longest gap in a chain, in bytes
 AROUND = 400  # bytes beside a chain in which its ends are sought
@@ -32,7 +32,7 @@ MIN_MATCH = 0.8
 
 
 def seeds(text: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Byte offsets and hashes of a text's selected k-mers; words are runs of letters and digits in lower case."""
+    """Byte offsets and hashes of a text's k-mers; words are runs of letters and digits in lower case."""
     plain = text.translate(PLAIN)
     words = plain.split(b" ")
     ends = np.fromiter(accumulate(map(len, words), lambda end, n: end + 1 + n), np.int64, len(words))
@@ -45,14 +45,7 @@ def seeds(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     stops = list(accumulate(map(len, words), lambda end, n: end + 1 + n))
     digest = xxhash.xxh64_intdigest
     hashes = np.array([digest(joined[s:e]) for s, e in zip([0, *(e + 1 for e in stops)], stops[K - 1:])], np.uint64)
-    if len(hashes) <= SPAN:
-        picked = np.array([hashes.argmin()])
-    else:
-        rows = np.lib.stride_tricks.sliding_window_view(hashes, SPAN)
-        picked = np.concatenate([np.unique(rows[i:i + 65536].argmin(1) + np.arange(i, min(i + 65536, len(rows))))
-                                 for i in range(0, len(rows), 65536)])
-        picked = np.unique(picked)
-    return starts[picked], hashes[picked].view(np.int64)
+    return starts[:len(hashes)], hashes.view(np.int64)
 
 
 def seed_table(docs: DataFrame) -> DataFrame:
@@ -69,6 +62,16 @@ def seed_table(docs: DataFrame) -> DataFrame:
     return docs.mapInPandas(run, "doc_id long, at int, seed long")
 
 
+def thinned(here: np.ndarray, there: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The seeds in order, without those inside a run at equal distances, except for one in ``STEP`` bytes."""
+    order = np.argsort(here)
+    here, there = here[order], there[order]
+    along = np.diff(here) == np.diff(there)
+    inside = np.zeros(len(here), bool)
+    inside[1:-1] = along[:-1] & along[1:] & (np.diff(here // STEP)[:-1] == 0)
+    return here[~inside], there[~inside]
+
+
 def chains(here: np.ndarray, there: np.ndarray) -> list[list[int]]:
     """Chains of seeds that rise in both texts, as lists of indexes; chains of one seed are left out.
 
@@ -134,7 +137,7 @@ def extended(a: list[bytes], b: list[bytes]) -> int:
 
 
 def align(mine: bytes, other: bytes, anchors: list[tuple[int, int]],
-          min_match: float = MIN_MATCH) -> list[tuple[int, int, int, int, int, int]]:
+          min_words: int = MIN_WORDS, min_match: float = MIN_MATCH) -> list[tuple[int, int, int, int, int, int]]:
     """Align two slices through their anchors and cut out the parts that match.
 
     For each part: byte range in each slice, words covered here, and words equal in both.
@@ -163,32 +166,47 @@ def align(mine: bytes, other: bytes, anchors: list[tuple[int, int]],
     more = extended(here, there)
     parts.append((a1, b1, _ahead(a, a1, more), _ahead(b, b1, more), more, _equal(here, there, more)))
     found = []
-    for i, j in matching([same - min_match * words for *_, words, same in parts]):
+    for i, j in matching([p[4] for p in parts], [p[5] for p in parts], min_words, min_match):
         (s, t, *_), (_, _, e, f, *_) = parts[i], parts[j - 1]
         found.append((s, len(a[:e].rstrip()), t, len(b[:f].rstrip()), sum(p[4] for p in parts[i:j]),
                       sum(p[5] for p in parts[i:j])))
     return found
 
 
-def matching(gains: list[float]) -> list[tuple[int, int]]:
-    """All maximal runs with a positive sum (Ruzzo and Tompa), as ranges of indexes."""
-    runs: list[tuple[int, int, float, float]] = []  # start, end, sum before it, sum at its end
-    total = 0.0
-    for i, gain in enumerate(gains):
-        start, low = i, total
-        total += gain
-        if gain <= 0:
+def matching(words: list[int], same: list[int], min_words: int, min_match: float) -> list[tuple[int, int]]:
+    """Ranges of stretches with at least ``min_words`` words and the share ``min_match`` equal, longest first.
+
+    A stretch that costs more equal words than two passages just too short
+    could make up for parts what lies on its sides.
+    """
+    gains = [s - min_match * w for w, s in zip(words, same)]
+    length, total = [0, *accumulate(words)], [0.0, *accumulate(gains)]
+    apart = [i for i, gain in enumerate(gains) if gain < -2 * (1 - min_match) * min_words - 1e-9]
+    todo = list(zip([0, *(i + 1 for i in apart)], [*apart, len(gains)]))
+    found = []
+    while todo:
+        low, high = todo.pop()
+        if length[high] - length[low] < min_words:
+            continue
+        starts = [low]
+        for i in range(low + 1, high):
+            if total[i] < total[starts[-1]]:
+                starts.append(i)
+        best = (0, low, low)
+        for end in range(high, low, -1):
+            while starts and total[end] >= total[starts[-1]] - 1e-9:
+                start = starts.pop()
+                best = max(best, (length[end] - length[start], start, end))
+        n, start, end = best
+        if n < min_words:
             continue
-        while True:
-            at = len(runs) - 1
-            while at >= 0 and runs[at][2] >= low:
-                at -= 1
-            if at < 0 or runs[at][3] >= total:
-                break
-            start, low = runs[at][0], runs[at][2]
-            del runs[at:]
-        runs.append((start, i + 1, low, total))
-    return [run[:2] for run in runs]
+        todo += [(low, start), (end, high)]
+        while gains[start] < 0:
+            start += 1
+        while gains[end - 1] < 0:
+            end -= 1
+        found.append((start, end))
+    return found
 
 
 def _equal(a: list[bytes], b: list[bytes], words: int) -> int:
@@ -218,25 +236,26 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, min_match: fl
     """
     docs = docs.where("doc_id is not null and text is not null").select(
         F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
-    placed = stored(seed_table(docs), "seeds")
-    first = placed.groupBy("seed").agg(F.min("doc_id").alias("source"), F.max("doc_id").alias("last"))
-    shared = stored(placed.join(first.where("source != last").drop("last"), "seed"), "shared")
+    seed = Window.partitionBy("seed")
+    shared = (seed_table(docs).withColumns({"source": F.min("doc_id").over(seed), "last": F.max("doc_id").over(seed)})
+              .where("source != last").drop("last"))
     # The n-th occurrence in one text answers the n-th in the other, so repeated words still rise together.
-    turn = F.row_number().over(Window.partitionBy("seed", "doc_id").orderBy("at"))
-    shared = shared.withColumn("turn", turn)
-    origin = shared.where("doc_id = source").select("seed", "turn", F.col("at").alias("source_at"))
-    ties = shared.where("doc_id != source").join(origin, ["seed", "turn"])
-    few = max(2, min_words // (2 * SPAN))
-    paired = (ties.groupBy("doc_id", "source").agg(F.collect_list(F.struct("at", "source_at")).alias("ties"))
-              .where(F.size("ties") >= few))
+    # What a text has more often than its source answers the last one there.
+    shared = shared.withColumns({
+        "turn": F.row_number().over(Window.partitionBy("seed", "doc_id").orderBy("at")),
+        "turns": F.count(F.when(F.col("doc_id") == F.col("source"), 1)).over(seed)})
+    shared = shared.withColumn("turn", F.least("turn", "turns")).withColumn(
+        "source_at", F.first("at").over(Window.partitionBy("seed", "turn").orderBy("doc_id")))
+    paired = (shared.where("doc_id != source").groupBy("doc_id", "source")
+              .agg(F.collect_list(F.struct("at", "source_at")).alias("ties")).where(F.size("ties") > 1)
+              .select("doc_id", "source", F.col("ties.at").alias("here"), F.col("ties.source_at").alias("there")))
 
     def chain(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for doc_id, source, tied in zip(batch["doc_id"], batch["source"], batch["ties"]):
-                here = np.array([t["at"] for t in tied])
-                there = np.array([t["source_at"] for t in tied])
-                rows += [(doc_id, source, here[c], there[c]) for c in chains(here, there) if len(c) >= few]
+            for doc_id, source, here, there in zip(batch["doc_id"], batch["source"], batch["here"], batch["there"]):
+                here, there = thinned(here, there)
+                rows += [(doc_id, source, here[c], there[c]) for c in chains(here, there)]
             yield pd.DataFrame(rows, columns=["doc_id", "source", "here", "there"])
 
     found = stored(paired.mapInPandas(chain, "doc_id long, source long, here array<int>, there array<int>"), "chains")
@@ -259,7 +278,7 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, min_match: fl
             for r in batch.itertuples(index=False):
                 anchors = list(zip((r.here - r.low).tolist(), (r.there - r.source_low).tolist()))
                 rows += [(r.doc_id, s + r.low, e + r.low, r.source, t + r.source_low, f + r.source_low, words, same)
-                         for s, e, t, f, words, same in align(r.part, r.source_part, anchors, min_match)]
+                         for s, e, t, f, words, same in align(r.part, r.source_part, anchors, min_words, min_match)]
             yield pd.DataFrame(rows, columns=["doc_id", "start", "end", "source_doc_id", "source_start", "source_end",
                                               "n_words", "n_equal"])
 
