@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.session import scratch_path, stored
@@ -23,7 +23,7 @@ from tidemark.sources.tables import read_table
 BLOCK = 8192  # queries held by each task at a time; at 64 components about 4 MB
 BINS = 1024
 CELLS = 1 << 22  # scores computed at a time
-LIMIT = 2.0 ** 28  # larger components would not fit an exact sum
+MOST = 1 << 61  # scores beyond this count as this
 
 
 @dataclass
@@ -42,22 +42,37 @@ class Queries:
         step = max(1, CELLS // len(self.ids))
         for i in range(0, len(batch), step):
             ids = batch["vec_id"].to_numpy()[i:i + step]
-            found = (self.vectors @ np.vstack(batch["v"].iloc[i:i + step]).astype(self.vectors.dtype).T).astype(np.int64)
+            found = products(self.vectors, np.vstack(batch["v"].iloc[i:i + step]))
             at = np.minimum(np.searchsorted(self.ids, ids, sorter=order), len(order) - 1)
             own = np.flatnonzero(self.ids[order[at]] == ids)
             found[order[at[own]], own] = np.iinfo(np.int64).min
             yield ids, found
 
 
-def scaled(vectors: DataFrame, scale: int) -> DataFrame:
-    """``(vec_id, v)`` with each component x as the double ``floor(scale * x)``.
+def products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Inner products of the rows of two arrays of whole doubles: exact, but held within ``MOST``."""
+    bound = np.sqrt((a * a).sum(1).max(initial=0) * (b * b).sum(1).max(initial=0))
+    if bound < 1 << 51:
+        kind = np.float32 if bound < 1 << 22 else np.float64
+        return (a.astype(kind) @ b.astype(kind).T).astype(np.int64)
+    whole = np.vectorize(int, otypes=[object])
+    return np.clip(whole(a) @ whole(b).T, -MOST, MOST).astype(np.int64)
 
-    Vectors that are null, empty or hold null, non-finite or huge components are left out.
+
+def scaled(vectors: DataFrame, scale: int, *keep: str) -> DataFrame:
+    """``(vec_id, v)`` and the columns ``keep``, with each component x as the double ``floor(scale * x)``.
+
+    Rows without an id and vectors that are null, empty or hold null or
+    non-finite components are left out.
     """
-    v = F.transform(F.col("embedding"), lambda x: F.floor(x.cast("double") * scale).cast("double"))
-    usable = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x.cast("double")) < LIMIT / scale))
+    def whole(x: Column) -> Column:
+        # Doubles of 2^52 and more have no fraction.
+        y = x.cast("double") * scale
+        return F.when(F.abs(y) < 2.0 ** 52, F.floor(y).cast("double")).otherwise(y)
+
+    usable = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
     good = vectors.where(F.col("vec_id").isNotNull() & (F.size("embedding") > 0) & usable)
-    return good.select(F.col("vec_id").cast("long").alias("vec_id"), v.alias("v"))
+    return good.select(F.col("vec_id").cast("long").alias("vec_id"), F.transform("embedding", whole).alias("v"), *keep)
 
 
 def top_k(queries: DataFrame, vectors: DataFrame, k: int = 5) -> DataFrame:
@@ -92,10 +107,9 @@ def _norm(v: str):
 
 def _search(part: pd.DataFrame, others: DataFrame, longest: float, k: int) -> DataFrame:
     q = np.vstack(part["v"])
-    bound = int(np.sqrt((q * q).sum(1).max()) * longest) + 1
-    exact = np.float32 if bound < 1 << 22 else np.float64 if bound < 1 << 51 else np.int64
+    bound = min(int(np.sqrt((q * q).sum(1).max()) * longest * (1 + 1e-9)) + 1, MOST)
     n = len(part)
-    state = Queries(part["vec_id"].to_numpy(), q.astype(exact), np.full(n, -bound), np.full(n, k), 2 * bound + 1)
+    state = Queries(part["vec_id"].to_numpy(), q, np.full(n, -bound), np.full(n, k), 2 * bound + 1)
     context = others.sparkSession.sparkContext
     while state.span > 1:
         counts = _histogram(others, context.broadcast(state))
