@@ -23,6 +23,18 @@ def parse(text: Column | str) -> Column:
     return F.try_parse_json(col)
 
 
+def parse_whole(text: str) -> Column:
+    """Like ``parse`` for the column ``text``, but null where anything else follows the value.
+
+    The parser stops after the first value.  So the text is read as the first item
+    of a list whose second item is the text's length: what follows the value then
+    breaks the list, or it has other items.
+    """
+    items = F.try_parse_json(F.concat(F.lit("["), F.col(text), F.lit("\n,"), F.length(text).cast("string"), F.lit("]")))
+    whole = F.try_variant_get(items, "$[1]", "long") == F.length(text)
+    return F.when(whole & F.try_variant_get(items, "$[2]", "variant").isNull(), F.try_variant_get(items, "$[0]", "variant"))
+
+
 def _ref(doc: str) -> str:
     return "`" + doc.replace("`", "``") + "`"
 

@@ -161,7 +161,7 @@ def with_validation(raw: DataFrame) -> DataFrame:
     families that declare it); the checks then compare short type names.
     The whole check list is one SQL expression built once per process.
     """
-    parsed = raw.withColumn("doc", J.parse("raw_data"))
+    parsed = raw.withColumn("doc", J.parse_whole("raw_data"))
     parsed = parsed.selectExpr("*", f"{J.string_at_sql('doc', 'event_type')} AS _event_type")
     parsed = parsed.selectExpr("*", f"{_family_sql('_event_type')} AS _family")
     owners: dict[str, list[str]] = {}
@@ -184,7 +184,7 @@ def with_validation(raw: DataFrame) -> DataFrame:
     items = (f"CASE WHEN _family = 'performance' THEN transform(try_variant_get(doc, "
              f"'$.properties.measurements', 'array<variant>'), m -> struct({item_kinds})) END AS _items")
     # Parsed JSON whose text opens with '{' is an object; cheaper than a type walk.
-    obj = "(doc IS NOT NULL AND startswith(ltrim(raw_data), '{')) AS _is_object"
+    obj = "(doc IS NOT NULL AND startswith(trim(LEADING ' \\t\\r\\n' FROM raw_data), '{')) AS _is_object"
     checked = parsed.selectExpr("*", obj, *kinds, *strings, items)
     helper = [c for c in checked.columns if c.startswith("_") and c not in raw.columns]
     checked = checked.selectExpr("*", f"{ERROR_CODES_SQL} AS errors").drop(*helper)
@@ -216,11 +216,7 @@ def choose_copies(raw: DataFrame) -> DataFrame:
     included).  Ties on ``received_at`` go to the smaller ``raw_data``.  Ids
     without a valid copy get a null ``chosen``.
     """
-    return choose_checked(with_validation(raw))
-
-
-def choose_checked(checked: DataFrame) -> DataFrame:
-    """``choose_copies`` over rows that already carry a ``valid`` flag."""
+    checked = with_validation(raw)
     chosen = F.min(F.when(F.col("valid"), F.struct(
         F.col("received_at"), F.col("raw_data"), F.col("client_ip"), F.col("user_agent"))))
     return checked.groupBy("event_id").agg(F.count(F.lit(1)).alias("copies"),
@@ -265,8 +261,8 @@ def clean_events_wide(raw: DataFrame) -> DataFrame:
     return clean_from_choice(choose_copies(raw))
 
 
-def clean_from_choice(choice: DataFrame) -> DataFrame:
-    """Normalize the chosen copies produced by ``choose_copies``/``choose_checked``."""
+def clean_from_choice(choice: DataFrame, *keep: Column | str) -> DataFrame:
+    """Normalize the chosen copies produced by ``choose_copies``; ``keep`` names more columns to pass on."""
     picked = choice.filter(F.col("chosen").isNotNull())
     doc = J.parse(F.col("chosen.raw_data"))
     out = picked.select(
@@ -275,7 +271,7 @@ def clean_from_choice(choice: DataFrame) -> DataFrame:
         F.col("chosen.raw_data").alias("raw_data"),
         F.col("chosen.client_ip").alias("client_ip"),
         F.col("chosen.user_agent").alias("user_agent"),
-        doc.alias("doc"))
+        doc.alias("doc"), *keep)
     fields = normalized_fields("doc")
     out = out.select("*", *[c.alias(n) for n, c in fields.items()])
     return out.withColumn("event_month", F.date_format("event_ts", "yyyyMM"))

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.functions import json as J
-from tidemark.operators import alerts, enrich, families, reports, sequences, series
+from tidemark.operators import alerts, enrich, families, reports, series
 from tidemark.streaming.engine import IncrementalEvents, View, run_stream, with_batch
+from tidemark.streaming.sessions import LATENESS, Sessions
 
 WINDOW_US = 5 * 60 * 1_000_000
 
@@ -45,16 +46,23 @@ def window_counts_view(size_seconds: int = 300, late_seconds: int = 300) -> View
 
 
 def screen_view() -> View:
+    """Counts by day, screen, event name and user, which readers sum up to screens and event names."""
+    keys = ["event_day", "screen_name", "event_name", "user_id"]
+
     def with_keys(rows):
         inter = rows.filter(F.col("event_type") == "interaction")
         return inter.withColumn("screen_name",
                                 J.string_at(J.parse(F.col("raw_data")), "properties.screen_name"))
 
     def compute(rows):
-        return with_keys(rows).groupBy("screen_name", "event_name").agg(
-            F.count(F.lit(1)).alias("events"), F.count_distinct("user_id").alias("users"),
-            F.max("event_ts").alias("last_event_ts"))
-    return View("screens", ["screen_name", "event_name"], with_keys, compute)
+        return with_keys(rows).groupBy(*keys).agg(
+            F.count(F.lit(1)).alias("events"), F.max("event_ts").alias("last_event_ts"))
+
+    def finish(rows):
+        return rows.groupBy("screen_name", "event_name").agg(
+            F.sum("events").alias("events"), F.count_distinct("user_id").alias("users"),
+            F.max("last_event_ts").alias("last_event_ts"))
+    return View("screens", keys, with_keys, compute, finish)
 
 
 def enrichment_view(ranges: DataFrame, rules: DataFrame) -> View:
@@ -65,19 +73,6 @@ def enrichment_view(ranges: DataFrame, rules: DataFrame) -> View:
     return View("enriched", ["event_id"], lambda rows: rows, compute)
 
 
-def session_view(gap: str = "30 minutes") -> View:
-    def with_keys(rows):
-        return rows.withColumn("actor", F.coalesce("user_id", "session_id")) \
-                   .filter(F.col("actor").isNotNull())
-
-    def compute(rows):
-        s = sequences.with_sessions(with_keys(rows), gap)
-        return s.groupBy("actor", "session_no").agg(
-            F.min("event_ts").alias("start_ts"), F.max("event_ts").alias("end_ts"),
-            F.count(F.lit(1)).alias("events")).drop("session_no")
-    return View("sessions", ["actor"], with_keys, compute)
-
-
 def processed_view(ranges: DataFrame, rules: DataFrame, zones: DataFrame) -> View:
     def compute(rows):
         geo = enrich.with_geo(rows, ranges)
@@ -133,11 +128,12 @@ def run_stream_enrich(spark, source, root, checkpoint, raw_schema, ranges, rules
     return flow.view(v)
 
 
-def run_stream_sessions(spark, source, root, checkpoint, raw_schema) -> DataFrame:
-    v = session_view()
-    flow = _flow(spark, root, raw_schema, [v])
+def run_stream_sessions(spark, source, root, checkpoint, raw_schema, lateness=LATENESS, ended=False) -> DataFrame:
+    """Actor sessions, written as they close; with ``ended``, the stream is over and the last ones close too."""
+    sessions = Sessions(lateness)
+    flow = IncrementalEvents(spark, root, raw_schema, then=sessions.advance)
     run_stream(spark, source, flow, checkpoint)
-    return flow.view(v)
+    return sessions.closed(flow).unionByName(sessions.rest(flow)) if ended else sessions.closed(flow)
 
 
 def run_incremental(spark, source, root, checkpoint, raw_schema, ranges, rules,
