@@ -76,31 +76,54 @@ def _label(name: str) -> Column:
     return F.coalesce(F.try_element_at("labels", F.lit(name)), F.lit(""))
 
 
-def alert_service_down(points: DataFrame, bounds: DataFrame) -> DataFrame:
+def _down(points: DataFrame, bounds: DataFrame) -> DataFrame:
     up = S.align_series(points, bounds, "up")
-    cond = up.select(_label("job").alias("job"), _label("instance").alias("instance"),
-                     S.label_key(F.col("labels")).alias("lk"), "tick",
-                     (F.col("value") == 0).alias("cond"))
-    ep = alert_episodes(cond, ["lk", "job", "instance"], bounds, RULES["ServiceDown"]["hold_seconds"])
-    return _finish(ep, "ServiceDown")
+    return up.select(S.label_key(F.col("labels")).alias("labels_key"), _label("job").alias("job"),
+                     _label("instance").alias("instance"), "tick", (F.col("value") == 0).alias("cond"))
 
 
-def alert_high_memory(points: DataFrame, bounds: DataFrame) -> DataFrame:
+def _memory(points: DataFrame, bounds: DataFrame) -> DataFrame:
     mem = S.memory_usage_series(points, bounds)
-    cond = mem.select(F.coalesce("job", F.lit("")).alias("job"),
+    return mem.select(F.lit("").alias("labels_key"), F.coalesce("job", F.lit("")).alias("job"),
                       F.coalesce("instance", F.lit("")).alias("instance"), "tick",
                       (F.col("used_pct") > 85).alias("cond"))
-    ep = alert_episodes(cond, ["job", "instance"], bounds,
-                        RULES["HighMemoryUsage"]["hold_seconds"])
-    return _finish(ep, "HighMemoryUsage")
 
 
-def alert_high_cpu(points: DataFrame, bounds: DataFrame) -> DataFrame:
+def _cpu(points: DataFrame, bounds: DataFrame) -> DataFrame:
     cpu = S.cpu_busy_series(points, bounds)
-    cond = cpu.select(F.lit("").alias("job"), F.coalesce("instance", F.lit("")).alias("instance"),
-                      "tick", (F.col("busy_pct") > 90).alias("cond"))
-    ep = alert_episodes(cond, ["job", "instance"], bounds, RULES["HighCPUUsage"]["hold_seconds"])
-    return _finish(ep, "HighCPUUsage")
+    return cpu.select(F.lit("").alias("labels_key"), F.lit("").alias("job"),
+                      F.coalesce("instance", F.lit("")).alias("instance"), "tick",
+                      (F.col("busy_pct") > 90).alias("cond"))
+
+
+CONDITIONS = {"ServiceDown": _down, "HighMemoryUsage": _memory, "HighCPUUsage": _cpu}
+
+
+def conditions(points: DataFrame, bounds: DataFrame) -> DataFrame:
+    """Whether each rule's condition holds, per alert name, labels and tick."""
+    found = None
+    for name, condition in CONDITIONS.items():
+        rows = condition(points, bounds).withColumn("alertname", F.lit(name))
+        found = rows if found is None else found.unionByName(rows)
+    return found
+
+
+def _episodes(name: str, points: DataFrame, bounds: DataFrame) -> DataFrame:
+    ep = alert_episodes(CONDITIONS[name](points, bounds), ["labels_key", "job", "instance"], bounds,
+                        RULES[name]["hold_seconds"])
+    return _finish(ep, name)
+
+
+def alert_service_down(points: DataFrame, bounds: DataFrame) -> DataFrame:
+    return _episodes("ServiceDown", points, bounds)
+
+
+def alert_high_memory(points: DataFrame, bounds: DataFrame) -> DataFrame:
+    return _episodes("HighMemoryUsage", points, bounds)
+
+
+def alert_high_cpu(points: DataFrame, bounds: DataFrame) -> DataFrame:
+    return _episodes("HighCPUUsage", points, bounds)
 
 
 def all_episodes(points: DataFrame, bounds: DataFrame) -> DataFrame:

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.functions import json as J
-from tidemark.operators import alerts, enrich, families, reports, series
-from tidemark.streaming.engine import IncrementalEvents, View, run_stream, with_batch
+from tidemark.operators import enrich, families, reports
+from tidemark.streaming.alerts import AlertFlow
+from tidemark.streaming.engine import IncrementalEvents, View, run_stream
 from tidemark.streaming.sessions import LATENESS, Sessions
 
 WINDOW_US = 5 * 60 * 1_000_000
@@ -175,34 +176,17 @@ def run_stream_correlate(spark: SparkSession, logs_source: str, spans_source: st
 
 
 def run_stream_alerts(spark: SparkSession, source: str, root: str, checkpoint: str,
-                      schema: T.StructType) -> DataFrame:
+                      schema: T.StructType, ended: bool = False) -> DataFrame:
     """Alert transitions (pending, firing, resolved) from streamed metric points.
 
-    Points are appended to a log; each batch re-evaluates the rules over the
-    log (alignment needs the neighbouring points of every series) and writes
-    the transitions under its batch id.  State survives restarts through the
-    log and the streaming checkpoint.
+    With ``ended`` the stream is over, and the last minutes are evaluated too.
     """
-    root = root.rstrip("/")
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        batch.sparkSession.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        (batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-              .write.mode("overwrite").partitionBy("batch_id").parquet(f"{root}/points"))
-        pts = spark.read.schema(with_batch(schema)).parquet(f"{root}/points") \
-            .filter(F.col("batch_id") <= batch_id).drop("batch_id")
-        typed = families.typed_app_metrics(pts)
-        ep = alerts.all_episodes(typed, series.tick_bounds(pts))
-        tr = episode_transitions(ep).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        tr.write.mode("overwrite").partitionBy("batch_id").parquet(f"{root}/transitions")
-
+    flow = AlertFlow(spark, root, schema)
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(source)
-    q = (stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+    q = (stream.writeStream.foreachBatch(flow.process_batch).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
     q.awaitTermination()
-    log = spark.read.parquet(f"{root}/transitions")
-    last = log.agg(F.max("batch_id").alias("b"))
-    return log.join(last, log["batch_id"] == last["b"]).drop("batch_id", "b")
+    return flow.transitions(ended)
 
 
 def episode_transitions(episodes: DataFrame) -> DataFrame:
