@@ -121,5 +121,27 @@ def test_rows_read_stay_level(spark, tmp_path, monkeypatch):
     for day in range(4):
         land(spark.createDataFrame([event(day * 10 + i, day * 1440 + i) for i in range(10)], RAW).coalesce(1), source)
     flow = IncrementalEvents(spark, root, spark.createDataFrame([], RAW).schema, [jobs.screen_view()])
-    run_stream(spark, source, flow, checkpoint)
+    run_stream(spark, source, flow, checkpoint, max_files_per_trigger=1)
     assert read == [10] * 4
+
+
+def test_landed_once(spark, tmp_path):
+    source, table, checkpoint = (str(tmp_path / name) for name in ("in", "raw", "checkpoint"))
+    texts = [None, "", "cut {", '{"a":1} more', '\n{"event_type":"performance","category":"memory","context":{"session_id":7},"user_id":""}',
+             '{"timestamp":"2020-02-29T23:59:59.5-01:00","event_type":"video","session_id":"s","event_name":"start","properties":"x","context":null}']
+    rows = [(str(i), START, *[None] * 8, text, None, None) for i, text in enumerate(texts)]
+    land(spark.createDataFrame(rows, RAW), source)
+    land(spark.createDataFrame(rows[:1], RAW), source)
+    schema = spark.read.parquet(source).schema
+    assert jobs.run_ingest_stream(spark, source, table, checkpoint, schema).count() == 7
+    # A stop after the table was written, but before the stream noted it.
+    for name in ("0", ".0.crc"):
+        (tmp_path / "checkpoint" / "commits" / name).unlink()
+    land(spark.createDataFrame(rows[5:], RAW), source)
+    got = jobs.run_ingest_stream(spark, source, table, checkpoint, schema).orderBy("event_id").collect()
+    assert [r.event_id for r in got] == list("00123455")
+    assert all(r.platform is r.event_type is r.context is None and r.timestamp == START for r in got[:5])
+    fields = "event_type", "event_name", "session_id", "user_id", "properties", "context", "_partition_key", "processing_status"
+    assert [got[5][f] for f in fields] == ["performance", "memory", "7", "", None, '{"session_id":7}', "202603", "pending"]
+    assert [got[7][f] for f in fields] == ["video", "start", None, None, "x", None, "202003", "pending"]
+    assert got[7].timestamp == dt.datetime(2020, 3, 1, 0, 59, 59, 500_000)

@@ -35,6 +35,12 @@ def parse_whole(text: str) -> Column:
     return F.when(whole & F.try_variant_get(items, "$[2]", "variant").isNull(), F.try_variant_get(items, "$[0]", "variant"))
 
 
+def object_of(text: str) -> Column:
+    """The JSON object that the whole column ``text`` holds, else null."""
+    opens = F.expr(f"startswith(trim(LEADING ' \\t\\r\\n' FROM {_ref(text)}), '{{')")
+    return F.when(opens, parse_whole(text))
+
+
 def _ref(doc: str) -> str:
     return "`" + doc.replace("`", "``") + "`"
 

@@ -161,7 +161,7 @@ def with_validation(raw: DataFrame) -> DataFrame:
     families that declare it); the checks then compare short type names.
     The whole check list is one SQL expression built once per process.
     """
-    parsed = raw.withColumn("doc", J.parse_whole("raw_data"))
+    parsed = raw.withColumn("doc", J.object_of("raw_data"))
     parsed = parsed.selectExpr("*", f"{J.string_at_sql('doc', 'event_type')} AS _event_type")
     parsed = parsed.selectExpr("*", f"{_family_sql('_event_type')} AS _family")
     owners: dict[str, list[str]] = {}
@@ -183,9 +183,7 @@ def with_validation(raw: DataFrame) -> DataFrame:
                            for key, _ in MEASUREMENT_ITEM)
     items = (f"CASE WHEN _family = 'performance' THEN transform(try_variant_get(doc, "
              f"'$.properties.measurements', 'array<variant>'), m -> struct({item_kinds})) END AS _items")
-    # Parsed JSON whose text opens with '{' is an object; cheaper than a type walk.
-    obj = "(doc IS NOT NULL AND startswith(trim(LEADING ' \\t\\r\\n' FROM raw_data), '{')) AS _is_object"
-    checked = parsed.selectExpr("*", obj, *kinds, *strings, items)
+    checked = parsed.selectExpr("*", "doc IS NOT NULL AS _is_object", *kinds, *strings, items)
     helper = [c for c in checked.columns if c.startswith("_") and c not in raw.columns]
     checked = checked.selectExpr("*", f"{ERROR_CODES_SQL} AS errors").drop(*helper)
     return checked.selectExpr("*", "size(errors) = 0 AS valid")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -77,6 +79,27 @@ def retention_partitions(spark: SparkSession, folder: str, dest: str | None = No
     return report
 
 
+def apply_retention(spark: SparkSession, folder: str, dest: str | None = None, as_of: str = "2026-03-21 00:00:00",
+                    keep_days: int = 15, snapshot_days: int = 7) -> DataFrame:
+    """Store events by day, drop those before the retention window, and mark those that snapshots take.
+
+    ``dest`` gets the ``events`` and the list of ``expired_partitions`` of both windows.
+    """
+    rows = sinks.raw_event_month(read_table(spark, folder, "raw_events")).select(
+        "event_id", "received_at", "raw_data", F.col("_event_time").alias("event_time"),
+        F.to_date("_event_time").alias("day"))
+    dest = dest or scratch_path(spark, "retention")
+    sinks.sorted_write(rows, f"{dest}/events", "day", ["event_time", "event_id"])
+    table = spark.read.schema(rows.schema).parquet(f"{dest}/events")
+    windows = {"events": keep_days, "snapshots": snapshot_days}
+    lifecycle.expired_partitions(table, as_of, windows).write.mode("overwrite").parquet(f"{dest}/expired_partitions")
+    end = dt.datetime.fromisoformat(as_of)
+    sinks.drop_before(table, f"{dest}/events", "event_time", end - dt.timedelta(days=keep_days))
+    recent = F.col("event_time") >= F.lit(end - dt.timedelta(days=snapshot_days))
+    return (spark.read.schema(rows.schema).parquet(f"{dest}/events")
+            .select("event_id", "received_at", "raw_data", "event_time", recent.alias("in_snapshot_window")))
+
+
 def snapshot_table(spark: SparkSession, folder: str, dest: str | None = None,
                    as_of: str = "2026-03-21") -> DataFrame:
     """Copy the raw event table to a dated snapshot; return its per-month manifest."""

@@ -6,7 +6,7 @@ functions, so it runs inside generated code on the executors.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -233,3 +233,30 @@ def land_uploads(lines: DataFrame, received_at) -> DataFrame:
         F.lit(None).cast("string").alias("client_ip"),
         F.lit(None).cast("string").alias("user_agent"),
         F.lit("pending").alias("status"))
+
+
+def pending_rows(raw: DataFrame) -> DataFrame:
+    """Landed documents (``event_id``, ``received_at``, ``raw_data``) as rows of the raw event table.
+
+    Every row stays, repeats and malformed text included.  Fields are as the
+    document has them: text unchanged, other values as JSON text.  The
+    document's time, else the receipt, gives ``timestamp`` and its month.
+    """
+    from tidemark.functions import json as J
+    from tidemark.operators.cleaning import event_time
+
+    docs = raw.select("event_id", "received_at", "raw_data", J.object_of("raw_data").alias("doc"))
+
+    def sent(path: str) -> Column:
+        return F.coalesce(J.string_at("doc", path), J.json_text_at("doc", path))
+
+    kind = sent("event_type")
+    time = F.coalesce(event_time("doc"), "received_at")
+    return docs.select(
+        "event_id", "received_at", time.alias("timestamp"), sent("platform").alias("platform"), kind.alias("event_type"),
+        F.when(kind == "performance", sent("category")).otherwise(sent("event_name")).alias("event_name"),
+        F.when(kind == "performance", sent("context.session_id")).when(kind == "video", None)
+        .otherwise(sent("session_id")).alias("session_id"),
+        *(sent(name).alias(name) for name in ("user_id", "properties", "context")), "raw_data",
+        F.lit(None).cast("timestamp").alias("processed_at"), F.lit("pending").alias("processing_status"),
+        F.lit(None).cast("string").alias("error_message"), F.date_format(time, "yyyyMM").alias("_partition_key"))

@@ -230,7 +230,7 @@ def _tombstones(gone: DataFrame, schema, keys: list[str]) -> DataFrame:
 
 
 def run_stream(spark: SparkSession, source: str, flow: IncrementalEvents, checkpoint: str,
-               max_files_per_trigger: int = 1) -> None:
+               max_files_per_trigger: int = 1000) -> None:
     """Consume every file now in ``source`` and stop; progress lives in ``checkpoint``."""
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     stream = (spark.readStream.schema(flow.raw_schema)

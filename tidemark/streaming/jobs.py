@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from tidemark.functions import json as J
 from tidemark.operators import enrich, families, reports
+from tidemark.sources import ingest
 from tidemark.streaming.alerts import AlertFlow
 from tidemark.streaming.engine import IncrementalEvents, View, run_stream
 from tidemark.streaming.sessions import LATENESS, Sessions
@@ -94,6 +95,21 @@ def hourly_view() -> View:
                 lambda rows: reports.aggregate_events(rows))
 
 
+def run_ingest_stream(spark: SparkSession, source: str, table: str, checkpoint: str,
+                      raw_schema: T.StructType) -> DataFrame:
+    """Append landed documents to the raw event ``table``, by month, as pending rows.
+
+    There is no watermark, so no row is too late.  The table's own log lists the
+    files of each finished batch: what a stopped batch left is not read, and a
+    batch that runs again is not added twice.
+    """
+    rows = ingest.pending_rows(spark.readStream.schema(raw_schema).parquet(source))
+    q = (rows.writeStream.format("parquet").option("path", table).option("checkpointLocation", checkpoint)
+         .partitionBy("_partition_key").outputMode("append").trigger(availableNow=True).start())
+    q.awaitTermination()
+    return spark.read.schema(rows.schema).parquet(table).select(*rows.columns)
+
+
 def _flow(spark, root, raw_schema, views):
     return IncrementalEvents(spark, root, raw_schema, views)
 
@@ -182,7 +198,7 @@ def run_stream_alerts(spark: SparkSession, source: str, root: str, checkpoint: s
     With ``ended`` the stream is over, and the last minutes are evaluated too.
     """
     flow = AlertFlow(spark, root, schema)
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(source)
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1000).parquet(source)
     q = (stream.writeStream.foreachBatch(flow.process_batch).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
     q.awaitTermination()
