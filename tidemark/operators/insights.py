@@ -59,57 +59,6 @@ def campaign_performance(interactions: DataFrame, spend: DataFrame) -> DataFrame
         "cost_per_purchase", ratio(F.col("spend_usd").cast("double"), F.col("purchases")))
 
 
-ATTRIBUTION_MODELS = ("first", "last", "linear", "position", "time_decay")
-
-
-def attribution(identified: DataFrame, lookback: str = "7 days") -> DataFrame:
-    """Credit each purchase to the campaigns touched in the ``lookback`` before it.
-
-    Touches join purchases on the user plus a time range; weights are
-    computed per purchase with windows over its (bounded) touch list.
-    """
-    ev = _users(identified)
-    purchases = ev.filter(F.col("event_name") == "purchase").select(
-        F.col("resolved_user_id").alias("uid"), F.col("event_id").alias("purchase_id"),
-        F.col("event_ts").alias("purchase_ts"))
-    touches = ev.filter(F.col("campaign").isNotNull()).select(
-        F.col("resolved_user_id").alias("tuid"), F.col("event_id").alias("touch_id"),
-        F.col("event_ts").alias("touch_ts"), "campaign")
-    lb = F.expr(f"INTERVAL {lookback}")
-    j = purchases.join(touches, (F.col("uid") == F.col("tuid"))
-                       & (F.col("touch_ts") >= F.col("purchase_ts") - lb)
-                       & (F.col("touch_ts") < F.col("purchase_ts")))
-    w = Window.partitionBy("purchase_id")
-    wo = w.orderBy("touch_ts", "touch_id")
-    n = F.count(F.lit(1)).over(w)
-    pos = F.row_number().over(wo)
-    age_days = (F.unix_micros("purchase_ts") - F.unix_micros("touch_ts")) / F.lit(86400e6)
-    decay = F.pow(F.lit(2.0), -age_days)
-    t = j.select("purchase_id", "campaign", n.alias("n"), pos.alias("pos"), decay.alias("decay"),
-                 F.sum(decay).over(w).alias("decay_total"))
-    middle = F.when(F.col("n") == 1, 1.0).when(F.col("n") == 2, 0.5).otherwise(
-        F.when((F.col("pos") == 1) | (F.col("pos") == F.col("n")), 0.4)
-        .otherwise(0.2 / (F.col("n") - 2)))
-    weights = {
-        "first": F.when(F.col("pos") == 1, 1.0).otherwise(0.0),
-        "last": F.when(F.col("pos") == F.col("n"), 1.0).otherwise(0.0),
-        "linear": 1.0 / F.col("n"),
-        "position": middle,
-        "time_decay": F.col("decay") / F.col("decay_total"),
-    }
-    models = F.array(*[F.struct(F.lit(m).alias("model"), weights[m].cast("double").alias("w"))
-                       for m in ATTRIBUTION_MODELS])
-    credited = t.select("campaign", F.explode(models).alias("m")).select(
-        F.col("m.model").alias("model"), "campaign", F.col("m.w").alias("w"))
-    touched = j.select("purchase_id").distinct()
-    untouched = purchases.join(touched, "purchase_id", "left_anti")
-    direct = untouched.select(F.explode(F.array(*[F.lit(m) for m in ATTRIBUTION_MODELS]))
-                              .alias("model"), F.lit("direct").alias("campaign"),
-                              F.lit(1.0).alias("w"))
-    return (credited.unionByName(direct).groupBy("model", "campaign")
-            .agg(F.sum("w").alias("credited_purchases")))
-
-
 def engagement_metrics(identified: DataFrame, events: DataFrame) -> DataFrame:
     """Daily, trailing 7-day and trailing 30-day active users and stickiness.
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.operators import attribution as credit
 from tidemark.operators import clients, enrich, insights, reports, sequences, video
 from tidemark.plans import inputs
 from tidemark.session import stored
@@ -132,7 +133,7 @@ def campaign_performance(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def attribution(spark: SparkSession, folder: str) -> DataFrame:
-    return insights.attribution(inputs.identified(spark, folder))
+    return credit.attribution(inputs.identified(spark, folder))
 
 
 def engagement_metrics(spark: SparkSession, folder: str) -> DataFrame:
