@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.stats import percentile, ratio
+from tidemark.operators.selection import group_percentiles, same
 
 
 def _rows(perf: DataFrame, platform: str) -> DataFrame:
@@ -22,16 +23,15 @@ def _sessions() -> Column:
     return F.count_distinct("session_id").alias("sessions")
 
 
-def web_health(perf: DataFrame, approx: bool = False) -> DataFrame:
-    agg = _rows(perf, "web").groupBy("view_name").agg(
-        _sessions(),
-        percentile(_v("page_load"), 0.75, approx).alias("page_load_p75"),
-        percentile(_v("route_change"), 0.75, approx).alias("route_change_p75"),
-        F.sum(_v("script_error")).alias("_errors"),
+def web_health(perf: DataFrame) -> DataFrame:
+    rows = _rows(perf, "web")
+    agg = rows.groupBy("view_name").agg(
+        _sessions(), F.sum(_v("script_error")).alias("_errors"),
         F.avg(_v("recording_length")).alias("mean_recording_length"))
-    return agg.select("view_name", "sessions", "page_load_p75", "route_change_p75",
-                      ratio(F.col("_errors"), F.col("sessions")).alias("errors_per_session"),
-                      "mean_recording_length")
+    found = group_percentiles(rows, ["view_name"], {"load": (_v("page_load"), [0.75]), "change": (_v("route_change"), [0.75])})
+    return agg.alias("a").join(found.alias("f"), same(["view_name"], "a", "f")).select(
+        "a.view_name", "sessions", F.col("load")[0].alias("page_load_p75"), F.col("change")[0].alias("route_change_p75"),
+        ratio(F.col("_errors"), F.col("sessions")).alias("errors_per_session"), "mean_recording_length")
 
 
 def _per_session_day(rows: DataFrame, **flags: Column) -> DataFrame:

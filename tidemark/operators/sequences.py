@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.operators.selection import group_percentiles
+
 ORDER = ["event_ts", "event_id"]
 HOUR = "date_trunc('hour', event_ts)"
 
@@ -232,8 +234,8 @@ def conversion_funnels(actors: DataFrame, steps=FUNNEL_STEPS, within: str = "72
     """Funnel split by the platform of each actor's entry event, with step timing."""
     paths = funnel_paths(actors, steps, within)
     secs = (F.unix_micros("ts") - F.unix_micros("prev_ts")) / 1e6
-    reached = paths.groupBy(F.col("entry_platform").alias("segment"), "step").agg(
-        F.count(F.lit(1)).alias("actors"), F.median(secs).alias("median_seconds"))
+    reached = group_percentiles(paths.withColumnRenamed("entry_platform", "segment"), ["segment", "step"], {
+        "p": (secs, [0.5])}).select("segment", "step", F.col("rows").alias("actors"), F.col("p")[0].alias("median_seconds"))
     grid = all_steps(reached.select("segment").distinct(), steps).alias("g")
     r = reached.alias("r")
     agg = grid.join(r, F.col("g.segment").eqNullSafe(F.col("r.segment")) & (F.col("g.step") == F.col("r.step")),

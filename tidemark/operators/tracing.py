@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.ids import ANY_UUID
-from tidemark.functions.stats import percentiles, ratio
+from tidemark.functions.stats import ratio
 from tidemark.functions.text import mask_message, version_parts
 from tidemark.operators.families import normalize_level
+from tidemark.operators.selection import group_percentiles
 from tidemark.session import stored
 
 
@@ -149,13 +150,12 @@ def recent_errors(logs: DataFrame, tail: int = 50) -> DataFrame:
     return last.filter(F.lower(F.col("message")).contains("error"))
 
 
-def service_performance(spans: DataFrame, approx: bool = False) -> DataFrame:
-    agg = spans.groupBy("service", "service_version", "operation").agg(
-        F.count(F.lit(1)).alias("spans"),
-        percentiles("duration_ms", [0.5, 0.95, 0.99], approx).alias("_p"))
-    return agg.select("service", "service_version", "operation", "spans",
-                      F.col("_p")[0].alias("p50"), F.col("_p")[1].alias("p95"),
-                      F.col("_p")[2].alias("p99"))
+def service_performance(spans: DataFrame) -> DataFrame:
+    """Exact latency percentiles per service, version and operation."""
+    keys = ["service", "service_version", "operation"]
+    found = group_percentiles(spans, keys, {"p": ("duration_ms", [0.5, 0.95, 0.99])})
+    return found.select(*keys, F.col("rows").alias("spans"),
+                        *(F.col("p")[i].alias(name) for i, name in enumerate(("p50", "p95", "p99"))))
 
 
 def error_rates(spans: DataFrame, grain: str = "hour") -> DataFrame:

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.stats import percentiles, ratio
+from tidemark.functions.stats import ratio
+from tidemark.operators.selection import group_percentiles, same
 
 # The five playback event names, each counted as its own column.
 PLAYBACK_EVENTS = [("start", "starts"), ("pause", "pauses"), ("buffer", "buffers"),
@@ -38,26 +39,22 @@ def playback_quality(video: DataFrame) -> DataFrame:
                       ratio(F.col("_buffers"), F.col("_starts")).alias("buffers_per_start"))
 
 
-def streaming_performance(video: DataFrame, approx: bool = False) -> DataFrame:
+def streaming_performance(video: DataFrame) -> DataFrame:
     """Startup and latency percentiles, mean bitrate and frame rate per resolution."""
-    agg = (video.groupBy("resolution")
-           .agg(F.count(F.lit(1)).alias("events"),
-                percentiles("startup_time", [0.5, 0.95], approx).alias("_s"),
-                percentiles("latency", [0.5, 0.95], approx).alias("_l"),
-                F.avg("bitrate").alias("mean_bitrate"), F.avg("fps").alias("mean_fps")))
-    return agg.select("resolution", "events",
-                      F.col("_s")[0].alias("startup_p50"), F.col("_s")[1].alias("startup_p95"),
-                      F.col("_l")[0].alias("latency_p50"), F.col("_l")[1].alias("latency_p95"),
-                      "mean_bitrate", "mean_fps")
+    means = video.groupBy("resolution").agg(F.avg("bitrate").alias("mean_bitrate"), F.avg("fps").alias("mean_fps"))
+    found = group_percentiles(video, ["resolution"], {"s": ("startup_time", [0.5, 0.95]), "l": ("latency", [0.5, 0.95])})
+    return means.alias("m").join(found.alias("f"), same(["resolution"], "m", "f")).select(
+        "m.resolution", F.col("rows").alias("events"), F.col("s")[0].alias("startup_p50"), F.col("s")[1].alias("startup_p95"),
+        F.col("l")[0].alias("latency_p50"), F.col("l")[1].alias("latency_p95"), "mean_bitrate", "mean_fps")
 
 
-def cdn_ranking(video: DataFrame, min_events: int = 30, approx: bool = False) -> DataFrame:
+def cdn_ranking(video: DataFrame, min_events: int = 30) -> DataFrame:
     """Rank CDNs per platform by buffering ratio, then p95 startup time."""
-    agg = (video.groupBy("platform", "cdn_provider")
-           .agg(F.count(F.lit(1)).alias("events"),
-                F.avg("buffering_ratio").alias("mean_buffering_ratio"),
-                percentiles("startup_time", [0.95], approx)[0].alias("startup_p95"))
-           .filter(F.col("events") >= min_events))
+    keys = ["platform", "cdn_provider"]
+    means = video.groupBy(*keys).agg(F.avg("buffering_ratio").alias("mean_buffering_ratio"))
+    found = group_percentiles(video, keys, {"s": ("startup_time", [0.95])}).filter(F.col("rows") >= min_events)
+    agg = means.alias("m").join(found.alias("f"), same(keys, "m", "f")).select(
+        *(f"m.{k}" for k in keys), F.col("rows").alias("events"), "mean_buffering_ratio", F.col("s")[0].alias("startup_p95"))
     w = Window.partitionBy("platform").orderBy(F.col("mean_buffering_ratio").asc(),
                                                F.col("startup_p95").asc_nulls_last())
     return agg.withColumn("rank", F.rank().over(w).cast("int"))
