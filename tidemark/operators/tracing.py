@@ -158,6 +158,40 @@ def service_performance(spans: DataFrame) -> DataFrame:
                         *(F.col("p")[i].alias(name) for i, name in enumerate(("p50", "p95", "p99"))))
 
 
+def latency_breakdown(spans: DataFrame) -> DataFrame:
+    """Each operation's own time: its spans without the time that at least one child runs.
+
+    Children that overlap count once, and only within their parent's run.  A run is
+    cut at full hours, where its parts simply add up, so a span with very many
+    children is not one task's work.
+    """
+    start = F.unix_micros("start_time")
+    known = ~F.isnan("duration_ms") & (F.abs("duration_ms") < float("inf"))
+    end = F.coalesce(F.unix_micros("end_time"), F.when(known, start + F.round(F.col("duration_ms") * 1000).cast("long")), start)
+    runs = stored(spans.select("trace_id", "span_id", "parent_span_id", "service", "operation", start.alias("start"),
+                               F.greatest(end, start).alias("end")), "runs")
+    own = ["trace_id", "span_id"]
+    children = runs.filter("parent_span_id != span_id").select(
+        "trace_id", F.col("parent_span_id").alias("span_id"), F.col("start").alias("from"), F.col("end").alias("to"))
+    hour = 3_600_000_000
+    inside = (children.join(runs.select(*own, "start", "end"), own)
+              .select(*own, F.greatest("from", "start").alias("from"), F.least("to", "end").alias("to")).filter("from < to")
+              .select("*", F.explode(F.sequence(F.floor(F.col("from") / hour), F.floor((F.col("to") - 1) / hour))).alias("hour"))
+              .select(*own, "hour", F.greatest("from", F.col("hour") * hour).alias("from"),
+                      F.least("to", (F.col("hour") + 1) * hour).alias("to")))
+    so_far = Window.partitionBy(*own, "hour").orderBy("from", "to").rowsBetween(Window.unboundedPreceding, -1)
+    new = F.col("to") - F.greatest("from", F.coalesce(F.max("to").over(so_far), "from"))
+    covered = inside.select(*own, F.greatest(new, F.lit(0)).alias("covered")).groupBy(*own).agg(F.sum("covered").alias("covered"))
+    length = F.col("end") - F.col("start")
+    agg = runs.join(covered, own, "left").groupBy("service", "operation").agg(
+        F.count(F.lit(1)).alias("spans"), F.sum(length).alias("total"),
+        F.sum(length - F.coalesce("covered", F.lit(0))).alias("self"))
+    every = agg.agg(F.sum("self").alias("every"))
+    return agg.join(F.broadcast(every)).select(  # one row
+        "service", "operation", "spans", (F.col("total") / 1000).alias("total_ms"), (F.col("self") / 1000).alias("self_ms"),
+        F.try_divide(F.col("self").cast("double"), F.col("every")).alias("self_share"))
+
+
 def error_rates(spans: DataFrame, grain: str = "hour") -> DataFrame:
     agg = spans.groupBy("service", F.date_trunc(grain, "start_time").alias(grain)).agg(
         F.count(F.lit(1)).alias("spans"), F.count_if(F.col("status") == "error").alias("errors"))

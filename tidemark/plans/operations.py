@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators import costs, families, tracing
+from tidemark.operators import costs, families, timeline, tracing
 from tidemark.plans import inputs
 from tidemark.sources.tables import read_table
 
@@ -38,6 +38,15 @@ def service_performance(spark: SparkSession, folder: str) -> DataFrame:
     return tracing.service_performance(inputs.spans(spark, folder))
 
 
+def latency_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+    return tracing.latency_breakdown(inputs.spans(spark, folder))
+
+
+def user_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    return timeline.user_timeline(inputs.identified(spark, folder), read_table(spark, folder, "service_logs"),
+                                  inputs.spans(spark, folder))
+
+
 def error_rates(spark: SparkSession, folder: str) -> DataFrame:
     return tracing.error_rates(inputs.spans(spark, folder))
 

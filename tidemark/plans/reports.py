@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import attribution as credit
-from tidemark.operators import clients, enrich, insights, reports, sequences, video
+from tidemark.operators import catalog, clients, enrich, insights, reports, sequences, video
 from tidemark.plans import inputs
 from tidemark.session import stored
 from tidemark.sources.tables import read_table
@@ -36,6 +36,11 @@ def cross_platform_users(spark: SparkSession, folder: str) -> DataFrame:
     return reports.cross_platform_users(inputs.clean(spark, folder))
 
 
+def event_field_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    clean = inputs.clean(spark, folder).select("event_type", "event_name", "event_ts", "properties", "context")
+    return catalog.event_field_catalog(stored(clean, "documents"))
+
+
 def filter_events(spark: SparkSession, folder: str) -> DataFrame:
     return reports.filter_events(inputs.clean(spark, folder))
 
