@@ -129,6 +129,16 @@ def normalize_timezone(clean_wide: DataFrame, zones: DataFrame) -> DataFrame:
 EMAIL = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}"
 
 
+def redacted(text: str) -> Column:
+    """JSON text with ``[email]`` for every address.
+
+    An escape such as ``\\n`` ends in a letter that an address could start with, so
+    escapes are closed by a character that JSON text never holds while this runs.
+    """
+    closed = F.regexp_replace(text, r"\\(u[0-9a-fA-F]{4}|.)", "$0\x00")
+    return F.replace(F.regexp_replace(closed, EMAIL, "[email]"), F.lit("\x00"), F.lit(""))
+
+
 def apply_privacy(clean: DataFrame, opted_out: DataFrame | None = None,
                   salt: str = "tidemark") -> DataFrame:
     """Drop opted-out users, pseudonymize ids, truncate IPv4, redact e-mail, drop raw text.
@@ -147,5 +157,4 @@ def apply_privacy(clean: DataFrame, opted_out: DataFrame | None = None,
         F.when(F.col("user_id").isNotNull(),
                F.sha2(F.concat(F.lit(salt), F.lit(":"), F.col("user_id")), 256)).alias("user_key"),
         truncated.alias("client_ip"),
-        F.regexp_replace("properties", EMAIL, "[email]").alias("properties"),
-        F.regexp_replace("context", EMAIL, "[email]").alias("context"))
+        redacted("properties").alias("properties"), redacted("context").alias("context"))

@@ -127,23 +127,29 @@ def cpu_busy_series(points: DataFrame, bounds: DataFrame) -> DataFrame:
             .agg((100 - 100 * F.avg("rate")).alias("busy_pct")))
 
 
-def series_arithmetic(left: DataFrame, right: DataFrame, op: str) -> DataFrame:
-    """Combine two aligned series with equal label sets at the same tick."""
-    lj = left.select(label_key(F.col("labels")).alias("lk"), "tick", "labels",
-                     F.col("value").alias("l"))
-    rj = right.select(label_key(F.col("labels")).alias("lk"), "tick", F.col("value").alias("r"))
-    j = lj.join(rj, ["lk", "tick"])
-    ops = {"+": F.col("l") + F.col("r"), "-": F.col("l") - F.col("r"),
-           "*": F.col("l") * F.col("r"), "/": F.try_divide(F.col("l"), F.col("r"))}
-    return j.select("tick", "labels", ops[op].alias("value"))
-
-
-def series_aggregate(series: DataFrame, by: list[str], fn: str = "avg",
-                     value: str = "value") -> DataFrame:
-    """Aggregate per tick keeping only the ``by`` labels."""
-    keys = [F.try_element_at("labels", F.lit(k)).alias(k) for k in by]
-    agg = getattr(F, fn)(value).alias(value)
-    return series.groupBy("tick", *keys).agg(agg)
+def _labelled(series: DataFrame) -> DataFrame:
+    """Tick, labels and value with a key made of the labels alone: ``{k1=v1,k2=v2}``."""
+    key = F.concat(F.lit("{"), label_key(F.col("labels")), F.lit("}"))
+    return series.select(key.alias("series_key"), "tick", "labels", "value")
+
+
+def series_arithmetic(left: DataFrame, right: DataFrame, op: str = "-") -> DataFrame:
+    """Combine two aligned series with equal label sets at the same tick; a division by 0 has no row."""
+    l, r = F.col("l.value"), F.col("r.value")
+    value = {"+": l + r, "-": l - r, "*": l * r, "/": F.try_divide(l, r)}[op]
+    keys = ["series_key", "tick"]
+    return (_labelled(left).alias("l").join(_labelled(right).alias("r"), keys)
+            .select(*keys, "l.labels", value.alias("value")).filter("value is not null"))
+
+
+def series_aggregate(series: DataFrame, by: list[str], fn: str = "avg") -> DataFrame:
+    """``avg``, ``sum``, ``min``, ``max`` or ``count`` of the series per tick and ``by`` labels; a missing label is empty."""
+    names = sorted(by)
+    values = [F.coalesce(F.try_element_at("labels", F.lit(k)), F.lit("")).alias(f"_{i}") for i, k in enumerate(names)]
+    agg = series.groupBy("tick", *values).agg(getattr(F, fn)("value").cast("double").alias("value"))
+    pairs = [x for i, k in enumerate(names) for x in (F.lit(k), F.col(f"_{i}"))]
+    labels = F.create_map(*pairs) if pairs else F.create_map().cast("map<string,string>")
+    return _labelled(agg.withColumn("labels", labels))
 
 
 def downsample_metrics(points: DataFrame, step_seconds: int = 300,

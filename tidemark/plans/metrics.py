@@ -33,6 +33,20 @@ def counter_rates(spark: SparkSession, folder: str) -> DataFrame:
     return series.instant_rates(*_points_and_bounds(spark, folder))
 
 
+def series_arithmetic(spark: SparkSession, folder: str, left: str = "node_memory_MemTotal_bytes",
+                      right: str = "node_memory_MemAvailable_bytes", op: str = "-") -> DataFrame:
+    """Two metrics combined tick by tick; by default the memory in use, in bytes, per host."""
+    points, bounds = _points_and_bounds(spark, folder)
+    return series.series_arithmetic(*(series.align_series(points, bounds, name) for name in (left, right)), op)
+
+
+def series_aggregate(spark: SparkSession, folder: str, name: str = "up", by: tuple[str, ...] = ("job",),
+                     fn: str = "avg") -> DataFrame:
+    """A metric's series aggregated per tick and label; by default the share of instances up per job."""
+    points, bounds = _points_and_bounds(spark, folder)
+    return series.series_aggregate(series.align_series(points, bounds, name), list(by), fn)
+
+
 def downsample_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return series.downsample_metrics(inputs.app_metrics(spark, folder))
 

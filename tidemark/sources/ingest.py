@@ -11,31 +11,40 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Line protocol: measurement[,tag=value...] field=value[,field=value...] [timestamp_ns]
-LINE = r"^([^,\s]+)((?:,[^,\s=]+=[^,\s]+)*)\s+(\S+)(?:\s+(-?\d+))?\s*$"
+# A backslash keeps the next character from ending a name; texts in fields are quoted.
+NAME = r"[^,\s\\]*(?:\\.[^,\s\\]*)*"
+KEY = r"[^,=\s\\]*(?:\\.[^,=\s\\]*)*"
+TEXT = r'"[^"\\]*(?:\\.[^"\\]*)*"'
+TAG = f"({KEY})=({NAME})"
+FIELD = f'({KEY})=({TEXT}|[^,\\s"]+)'
+LINE = rf"^(?=[^,\s])({NAME})((?:,(?=[^=]){TAG})*)\s+((?=[^=]){FIELD}(?:,(?=[^=]){FIELD})*)(?:\s+(-?\d+))?\s*$"
 NUMERIC_FIELD = r"^-?(\d+\.?\d*|\.\d+)([eE][-+]?\d+)?i?$"
 
 
+def _plain(text: Column) -> Column:
+    """A name without the backslashes before commas, equals signs, spaces and backslashes."""
+    return F.regexp_replace(text, r"\\([,= \\])", "$1")
+
+
 def ingest_metric_lines(lines: DataFrame) -> DataFrame:
     """One row per numeric field of each line, plus one reject row per unusable line.
 
     ``lines`` has ``line_no`` and ``line``.  Good rows carry ``measurement``,
     ``tags``, ``field``, ``value`` and ``ts``; rejects carry ``error``.
     """
-    pairs = F.transform(F.split(F.regexp_extract("line", LINE, 2), ","), lambda t: F.split(t, "=", 2)[0])
-    stamp = F.regexp_extract("line", LINE, 4)
-    ok = (F.col("line").rlike(LINE) & (F.size(F.array_distinct(pairs)) == F.size(pairs))
-          & ((stamp == "") | stamp.try_cast("bigint").isNotNull()))
+    def found(text: str, pattern: str, group: int) -> Column:
+        return F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(group)), _plain)
+
     parsed = lines.select(
-        "line_no", "line", ok.alias("_ok"),
-        F.regexp_extract("line", LINE, 1).alias("measurement"),
-        F.regexp_extract("line", LINE, 2).alias("_tags"),
-        F.regexp_extract("line", LINE, 3).alias("_fields"),
-        F.regexp_extract("line", LINE, 4).alias("_ts"))
-    tags = F.when((F.col("_tags") == "") | ~F.col("_ok"), F.create_map().cast("map<string,string>")).otherwise(
-        F.str_to_map(F.substring("_tags", 2, 1 << 30), F.lit(","), F.lit("=")))
+        "line_no", "line", _plain(F.regexp_extract("line", LINE, 1)).alias("measurement"),
+        F.regexp_extract("line", LINE, 2).alias("_tags"), F.regexp_extract("line", LINE, 5).alias("_fields"),
+        F.regexp_extract("line", LINE, 10).alias("_ts"))
+    parsed = parsed.withColumn("_names", found("_tags", "," + TAG, 1))
+    parsed = parsed.withColumn("_ok", F.col("line").rlike(LINE) & (F.size(F.array_distinct("_names")) == F.size("_names"))
+                               & ((F.col("_ts") == "") | F.col("_ts").try_cast("bigint").isNotNull()))
+    tags = F.when(F.col("_ok"), F.map_from_arrays("_names", found("_tags", "," + TAG, 2)))
     ts = F.when(F.col("_ts") != "", F.timestamp_micros(F.floor(F.col("_ts").try_cast("bigint") / 1000)))
-    fields = F.transform(F.split("_fields", ","), lambda f: F.struct(
-        F.split(f, "=", 2)[0].alias("k"), F.split(f, "=", 2)[1].alias("v")))
+    fields = F.arrays_zip(found("_fields", FIELD, 1).alias("k"), F.regexp_extract_all("_fields", F.lit(FIELD), F.lit(2)).alias("v"))
     numeric = F.filter(fields, lambda f: f["v"].rlike(NUMERIC_FIELD))
     rows = parsed.withColumn("_num", F.when(F.col("_ok"), numeric))
     good = rows.filter(F.size("_num") > 0).select(
@@ -71,7 +80,9 @@ def ingest_metric_scrapes(scrapes: DataFrame) -> DataFrame:
     # A sample's own job and instance make way for those of its target.
     names = F.transform(F.regexp_extract_all(labels_text, F.lit(LABEL), 1), lambda n: F.when(
         n.isin("job", "instance"), F.concat(F.lit("exported_"), n)).otherwise(n))
-    values = F.regexp_extract_all(labels_text, F.lit(LABEL), 2)
+    # Two backslashes stand for one; a character that text cannot hold marks them meanwhile.
+    values = F.transform(F.regexp_extract_all(labels_text, F.lit(LABEL), 2), lambda v: F.translate(F.replace(F.replace(F.replace(
+        v, F.lit("\\\\"), F.lit("\x00")), F.lit('\\"'), F.lit('"')), F.lit("\\n"), F.lit("\n")), "\x00", "\\"))
     target = F.map_from_arrays(F.array(F.lit("job"), F.lit("instance")),
                                F.array(F.col("job"), F.col("instance")))
     labels = F.map_concat(F.map_from_arrays(names, values), target)
