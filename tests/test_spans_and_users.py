@@ -7,7 +7,7 @@ from collections import defaultdict
 
 import pytest
 
-from tidemark.operators import catalog, timeline, tracing
+from tidemark.operators import catalog, costs, timeline, tracing
 
 START = dt.datetime(2026, 3, 1, 23, 59)
 SPANS = ("trace_id string, span_id string, parent_span_id string, service string, operation string, start_time timestamp, "
@@ -73,3 +73,35 @@ def test_user_timeline(spark):
     assert mine[:7] == [(1, "e0", "event", "view"), (2, "s1", "request", "GET"), (3, "l2", "log", "more"), (4, "s2", "database", "select 1"),
                         (5, "e1", "event", "view"), (6, "l4", "log", "own"), (7, "e2", "event", "view")]
     assert [p for p, *_ in mine] == list(range(1, 205)) and [r.item_id for r in rows if r.user_id == "v"] == ["l1"]
+
+
+def test_calls_and_failures(spark):
+    # Trace t: a -> a -> b (fails), and a -> c (fails) -> b (fails twice); trace u: one failing root.
+    rows = [("t", "1", None, "a", "error"), ("t", "2", "1", "a", "success"), ("t", "3", "2", "b", "error"), ("t", "4", "1", "c", "error"),
+            ("t", "5", "4", "b", "error"), ("t", "6", "4", "b", "error"), ("u", "1", "1", "a", "error"), ("u", "9", "lost", "c", "success")]
+    spans = spark.createDataFrame([(t, s, p, service, "o", second(i), 10.0 * i, status) for i, (t, s, p, service, status) in enumerate(rows)],
+                                  "trace_id string, span_id string, parent_span_id string, service string, operation string, "
+                                  "start_time timestamp, duration_ms double, status string")
+    calls = {(r.caller, r.callee): (r.calls, r.errors, r.error_share, r.p95_ms) for r in tracing.service_map(spans).collect()}
+    assert calls == {("a", "b"): (1, 1, 1.0, 20.0), ("a", "c"): (1, 1, 1.0, 30.0), ("c", "b"): (2, 2, 1.0, pytest.approx(49.5))}
+    logs = spark.createDataFrame([(("z", "t"),), (("y", "t"),), ((None, "u"),)], "context struct<user_id:string,trace_id:string>")
+    got = {r.service: r[2:] for r in tracing.failure_origins(spans, logs).collect()}
+    assert got == {"b": (3, 1, 2, 1, second(2), second(5)), "a": (1, 1, 0, 0, second(6), second(6))}
+
+
+def test_cost_of_services(spark):
+    day = dt.datetime(2026, 3, 2)
+    infra = spark.createDataFrame([("r", day, "1", "old"), ("r", day, "2", "north"), ("q", day, "1", "south")],
+                                  "resource_id string, event_ts timestamp, metric_id string, region string")
+    spent = spark.createDataFrame([("r", day, "USD", 1.0), ("r", day + dt.timedelta(hours=1), "EUR", 2.0), ("q", day, "USD", 0.5)],
+                                  "resource_id string, hour timestamp, currency string, cost double").selectExpr(
+        "resource_id", "hour", "currency", "cast(cost as decimal(18,6)) as cost")
+    logs = spark.createDataFrame([(day, s, {"region": r}) for s, r in [("b", "north"), ("a", "north"), ("c", "north"), ("c", "North")]],
+                                 "event_ts timestamp, service string, metadata map<string,string>")
+    teams = spark.createDataFrame([("a", "team")], "service string, owner_team string")
+    got = sorted((r.region, r.currency, r.service, r.owner_team, r.records, str(r.cost))
+                 for r in costs.service_cost_attribution(infra, spent, logs, teams).collect())
+    assert got == [("north", "EUR", "a", "team", 1, "0.666666"), ("north", "EUR", "b", None, 1, "0.666667"),
+                   ("north", "EUR", "c", None, 1, "0.666667"), ("north", "USD", "a", "team", 1, "0.333334"),
+                   ("north", "USD", "b", None, 1, "0.333333"), ("north", "USD", "c", None, 1, "0.333333"),
+                   ("south", "USD", "unallocated", None, 0, "0.500000")]

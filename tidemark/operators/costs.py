@@ -154,6 +154,33 @@ def attribute_costs(costs: DataFrame, usage: DataFrame, capacity: float = 100.0)
                        .cast("decimal(18,6)").alias("amount"))
 
 
+def service_cost_attribution(infra: DataFrame, costs: DataFrame, logs: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Each region's daily cost, shared among the services that logged there by their number of records.
+
+    Shares are rounded to 6 decimals; the service with most records takes the
+    difference, so they add up to the cost.  A region without records keeps its
+    cost as ``unallocated``.
+    """
+    place = ["day", "region"]
+    regions = infra.groupBy("resource_id").agg(F.max(F.struct("event_ts", "metric_id", "region"))["region"].alias("region"))
+    # Whole millionths keep the shares exact.
+    spent = costs.join(regions, "resource_id").groupBy(F.to_date("hour").alias("day"), "region", "currency").agg(
+        (F.sum("cost") * 1_000_000).cast("decimal(38,0)").alias("millionths"))
+    said = logs.groupBy(F.to_date("event_ts").alias("day"), F.try_element_at("metadata", F.lit("region")).alias("region"),
+                        "service").agg(F.count(F.lit(1)).alias("records"))
+    group = Window.partitionBy(*place, "currency")
+    shared = spent.join(said, place, "left").withColumn("all", F.sum("records").over(group))
+    part = F.coalesce(F.expr("(2 * millionths * records + all) div (2 * all)"), F.col("millionths")).cast("decimal(38,0)")
+    shared = shared.withColumn("part", part)
+    first = F.row_number().over(group.orderBy(F.desc("records"), "service")) == 1
+    rest = F.when(first, F.col("millionths") - F.sum("part").over(group)).otherwise(0)
+    amount = ((F.col("part") + rest).cast("decimal(24,0)") * F.lit("0.000001").cast("decimal(7,6)")).cast("decimal(18,6)")
+    shared = shared.withColumn("cost", amount)
+    return shared.join(catalog.select("service", "owner_team"), "service", "left").select(
+        *place, "currency", F.coalesce("service", F.lit("unallocated")).alias("service"), "owner_team",
+        F.coalesce("records", F.lit(0)).alias("records"), "cost")
+
+
 def budget_tracking(costs: DataFrame, budgets: DataFrame, as_of: str) -> DataFrame:
     """Month-to-date spend, straight-line month-end forecast and first day over budget.
 

@@ -192,6 +192,40 @@ def latency_breakdown(spans: DataFrame) -> DataFrame:
         F.try_divide(F.col("self").cast("double"), F.col("every")).alias("self_share"))
 
 
+def service_map(spans: DataFrame) -> DataFrame:
+    """Calls from one service to another per day: number, errors and exact 95th percentile of duration."""
+    callers = spans.select("trace_id", F.col("span_id").alias("parent_span_id"), F.col("service").alias("caller"))
+    calls = spans.join(callers, ["trace_id", "parent_span_id"]).filter("service != caller").select(
+        F.to_date("start_time").alias("day"), "caller", F.col("service").alias("callee"), "status", "duration_ms")
+    calls, keys = stored(calls, "calls"), ["day", "caller", "callee"]
+    errors = calls.groupBy(*keys).agg(F.count_if(F.col("status") == "error").alias("errors"))
+    return (group_percentiles(calls, keys, {"p": ("duration_ms", [0.95])}).join(errors, keys)
+            .select(*keys, F.col("rows").alias("calls"), "errors", (F.col("errors") / F.col("rows")).alias("error_share"),
+                    F.col("p")[0].alias("p95_ms")))
+
+
+def failure_origins(spans: DataFrame, logs: DataFrame) -> DataFrame:
+    """Where errors began: failing spans without a failing child, and the traces, services and users they hit."""
+    failing = stored(spans.filter("status = 'error'").select(
+        "trace_id", "span_id", "parent_span_id", "service", "operation", "start_time"), "failing")
+    parents = failing.filter("parent_span_id != span_id").select("trace_id", F.col("parent_span_id").alias("span_id")).distinct()
+    origins = failing.join(parents, ["trace_id", "span_id"], "left_anti")
+    keys = ["service", "operation"]
+    traces = stored(origins.select(*keys, "trace_id").distinct(), "traces")
+    hit = failing.select("trace_id", F.col("service").alias("other")).distinct()
+    users = logs.filter("context.user_id is not null").groupBy(F.col("context.trace_id").alias("trace_id")).agg(
+        F.min("context.user_id").alias("user"))
+    others = traces.join(hit, "trace_id").filter("other != service").groupBy(*keys).agg(
+        F.count_distinct("other").alias("affected_services"))
+    people = traces.join(users, "trace_id", "left").groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("traces"), F.count_distinct("user").alias("users"))
+    agg = origins.groupBy(*keys).agg(F.count(F.lit(1)).alias("failures"), F.min("start_time").alias("first_seen"),
+                                     F.max("start_time").alias("last_seen"))
+    return agg.join(people, keys).join(others, keys, "left").select(
+        *keys, "failures", "traces", F.coalesce("affected_services", F.lit(0)).alias("affected_services"), "users",
+        "first_seen", "last_seen")
+
+
 def error_rates(spans: DataFrame, grain: str = "hour") -> DataFrame:
     agg = spans.groupBy("service", F.date_trunc(grain, "start_time").alias(grain)).agg(
         F.count(F.lit(1)).alias("spans"), F.count_if(F.col("status") == "error").alias("errors"))

@@ -94,6 +94,20 @@ def optimization_opportunities(spark: SparkSession, folder: str) -> DataFrame:
     return costs.optimization_opportunities(infra, costs.cost_analysis_table(infra))
 
 
+def service_cost_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    infra = inputs.infra(spark, folder)
+    return costs.service_cost_attribution(infra, costs.cost_analysis_table(infra), read_table(spark, folder, "service_logs"),
+                                          read_table(spark, folder, "service_catalog"))
+
+
+def service_map(spark: SparkSession, folder: str) -> DataFrame:
+    return tracing.service_map(inputs.spans(spark, folder))
+
+
+def failure_origins(spark: SparkSession, folder: str) -> DataFrame:
+    return tracing.failure_origins(inputs.spans(spark, folder), read_table(spark, folder, "service_logs"))
+
+
 def attribute_costs(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly cost split between the resource's own workload and unused capacity.
 
