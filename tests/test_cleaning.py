@@ -35,3 +35,10 @@ def test_raw_event_store(spark, name):
     folder = dataset(name)
     assert_same_rows(lifecycle.raw_event_store(spark, folder), duck(folder),
                      event_sql.RAW_EVENT_STORE_SQL)
+
+
+@pytest.mark.parametrize("name", FOLDERS)
+def test_apply_retention(spark, name):
+    from tidemark.plans import lifecycle
+    folder = dataset(name)
+    assert_same_rows(lifecycle.apply_retention(spark, folder), duck(folder), event_sql.APPLY_RETENTION_SQL)

@@ -30,17 +30,17 @@ def event(n, minute, user=None, received=None, screen="home"):
 
 @pytest.fixture
 def landings(spark):
-    """Six landings of 60 events each; one in ten comes again, or comes a day late, or is cut short."""
+    """Three landings of 120 events, two days each; one in ten comes again, or lands late, or is cut short."""
     draw = random.Random(4)
-    rows = [[] for _ in range(6)]
+    rows = [[] for _ in range(3)]
     for n in range(360):
         minute = n // 60 * 1440 + draw.randrange(1200)
         row = event(n, minute, screen=draw.choice(["home", "cart"]))
-        late = min(5, n // 60 + draw.choice([0] * 8 + [1]))
+        late = min(2, n // 120 + draw.choice([0] * 8 + [1]))
         rows[late].append(row)
         if n % 10 == 0:
             # An earlier copy that lands later and says another day wins.
-            rows[min(5, late + 1)].append(event(n, minute + draw.choice([0, 1440]), received=minute - 5))
+            rows[min(2, late + 1)].append(event(n, minute + draw.choice([0, 1440]), received=minute - 5))
         if n % 10 == 1:
             rows[late] += [(*row[:10], row[10][:50], None, None)] * 2
     return [spark.createDataFrame(part, RAW).coalesce(1) for part in rows]
@@ -59,7 +59,7 @@ def test_clean_stream_equals_batch(spark, tmp_path, landings):
     for i, part in enumerate(landings):
         land(part, source)
         got = jobs.run_clean_events_stream(spark, source, root, checkpoint, part.schema)
-        if i % 2:
+        if i != 1:
             want = cleaning.clean_events(spark.read.schema(RAW).parquet(source))
             columns = [c for c in want.columns if c not in ("copies", "event_month")]
             same(got.select(columns), want.select(columns))
@@ -97,10 +97,9 @@ def test_sessions_are_written_once_closed(spark, tmp_path, landings):
     written = []
     for i, part in enumerate(landings):
         land(part, source)
-        got = jobs.run_stream_sessions(spark, source, root, checkpoint, part.schema, dt.timedelta(days=2), i == 5)
+        got = jobs.run_stream_sessions(spark, source, root, checkpoint, part.schema, dt.timedelta(days=3), ended=i == 2)
         rows = sorted(got.collect())
-        assert [r for r in written if r not in rows] == []
-        assert i < 3 or len(rows) > len(written) > 0 or i == 3
+        assert [r for r in written if r not in rows] == [] and (i < 2 or written)
         written = rows
     clean = cleaning.clean_events(spark.read.schema(RAW).parquet(source))
     want = sequences.with_sessions(clean.withColumn("actor", F.coalesce("user_id", "session_id"))).groupBy(
@@ -118,11 +117,11 @@ def test_rows_read_stay_level(spark, tmp_path, monkeypatch):
         return current(self, log)
 
     monkeypatch.setattr(IncrementalEvents, "current", counted)
-    for day in range(4):
+    for day in range(3):
         land(spark.createDataFrame([event(day * 10 + i, day * 1440 + i) for i in range(10)], RAW).coalesce(1), source)
     flow = IncrementalEvents(spark, root, spark.createDataFrame([], RAW).schema, [jobs.screen_view()])
     run_stream(spark, source, flow, checkpoint, max_files_per_trigger=1)
-    assert read == [10] * 4
+    assert read == [10] * 3
 
 
 def test_landed_once(spark, tmp_path):

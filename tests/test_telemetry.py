@@ -12,6 +12,9 @@ CASES = [
     (events.typed_infra, telemetry_sql.TYPED_INFRA_SQL),
     (operations.error_rates, telemetry_sql.ERROR_RATES_SQL),
     (operations.service_performance, telemetry_sql.SERVICE_PERFORMANCE_SQL),
+    (operations.service_map, telemetry_sql.SERVICE_MAP_SQL),
+    (operations.failure_origins, telemetry_sql.FAILURE_ORIGINS_SQL),
+    (operations.latency_breakdown, telemetry_sql.LATENCY_BREAKDOWN_SQL),
     (operations.trace_tree, telemetry_sql.TRACE_TREE_SQL),
     (operations.correlate_logs_spans, telemetry_sql.CORRELATE_LOGS_SPANS_SQL),
     (operations.recent_errors, telemetry_sql.RECENT_ERRORS_SQL),

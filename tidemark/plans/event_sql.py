@@ -379,17 +379,26 @@ SELECT CAST(step AS INTEGER) AS step, event_name, actors,
 FROM steps
 """
 
-# Every landed row with the month of its document time, else of its receipt.
-RAW_EVENT_STORE_SQL = f"""
-SELECT event_id, timezone('UTC', received_at) AS received_at, raw_data,
-       strftime(coalesce(
+# A landed row's document time, else its receipt.
+RAW_TIME = f"""coalesce(
          CASE WHEN json_valid(raw_data) AND json_type(raw_data) = 'OBJECT'
                AND regexp_full_match({_str('timestamp', 'raw_data')}, '{_ISO_TIME}')
               THEN timezone('UTC', try_cast({_str('timestamp', 'raw_data')} AS TIMESTAMPTZ)) END,
-         timezone('UTC', received_at)), '%Y%m') AS event_month
+         timezone('UTC', received_at))"""
+
+# Every landed row with the month of that time.
+RAW_EVENT_STORE_SQL = f"""
+SELECT event_id, timezone('UTC', received_at) AS received_at, raw_data, strftime({RAW_TIME}, '%Y%m') AS event_month
 FROM raw_events
 """
 
+# Rows inside the retention window, marked where snapshots take them too.
+APPLY_RETENTION_SQL = f"""
+SELECT *, event_time >= TIMESTAMP '2026-03-14' AS in_snapshot_window
+FROM (SELECT event_id, timezone('UTC', received_at) AS received_at, raw_data, {RAW_TIME} AS event_time FROM raw_events)
+WHERE event_time >= TIMESTAMP '2026-03-06'
+"""
+
 # Screen path of each stitched session, runs of one screen collapsed.
 USER_JOURNEYS_SQL = f"""
 WITH s AS (

@@ -258,3 +258,67 @@ SELECT total.labels['job'] AS job, total.labels['instance'] AS instance, tick,
 FROM total JOIN avail USING (lk, tick)
 WHERE total <> 0
 """
+
+# One row per span, for the reports below.
+ONE_SPAN = """one AS (
+  SELECT *, timezone('UTC', start_time) AS began FROM (
+    SELECT *, row_number() OVER (PARTITION BY trace_id, span_id) AS rn FROM spans) WHERE rn = 1
+)"""
+
+# Calls between services per day.
+SERVICE_MAP_SQL = f"""
+WITH {ONE_SPAN}
+SELECT s.began::DATE AS day, p.service AS caller, s.service AS callee, count(*) AS calls,
+       count(*) FILTER (s.status = 'error') AS errors,
+       count(*) FILTER (s.status = 'error') / count(*) AS error_share,
+       quantile_cont(s.duration_ms, 0.95) AS p95_ms
+FROM one s JOIN one p ON p.trace_id = s.trace_id AND p.span_id = s.parent_span_id
+WHERE p.service <> s.service GROUP BY ALL
+"""
+
+# Failing spans without a failing child, and what their traces hit.
+FAILURE_ORIGINS_SQL = f"""
+WITH {ONE_SPAN},
+failing AS (SELECT * FROM one WHERE status = 'error'),
+origins AS (
+  SELECT * FROM failing f WHERE NOT EXISTS (
+    FROM failing c WHERE c.trace_id = f.trace_id AND c.parent_span_id = f.span_id AND c.span_id <> f.span_id)
+),
+users AS (SELECT context.trace_id AS trace_id, min(context.user_id) AS user_id FROM service_logs GROUP BY 1)
+SELECT o.service, o.operation, count(DISTINCT (o.trace_id, o.span_id)) AS failures, count(DISTINCT o.trace_id) AS traces,
+       count(DISTINCT f.service) FILTER (f.service <> o.service) AS affected_services,
+       count(DISTINCT u.user_id) AS users, min(o.began) AS first_seen, max(o.began) AS last_seen
+FROM origins o JOIN failing f USING (trace_id) LEFT JOIN users u USING (trace_id) GROUP BY ALL
+"""
+
+# Time of each operation that no child span covers: runs of overlapping children are merged first.
+LATENCY_BREAKDOWN_SQL = f"""
+WITH {ONE_SPAN},
+runs AS (
+  SELECT trace_id, span_id, parent_span_id, service, operation, epoch_us(start_time) AS a,
+         greatest(epoch_us(start_time), coalesce(epoch_us(end_time), CASE WHEN isfinite(duration_ms)
+           THEN epoch_us(start_time) + round(duration_ms * 1000)::BIGINT END, epoch_us(start_time))) AS z
+  FROM one
+),
+parts AS (
+  SELECT p.trace_id, p.span_id, greatest(c.a, p.a) AS a, least(c.z, p.z) AS z
+  FROM runs p JOIN runs c ON c.trace_id = p.trace_id AND c.parent_span_id = p.span_id AND c.span_id <> p.span_id
+  WHERE greatest(c.a, p.a) < least(c.z, p.z)
+),
+marked AS (
+  SELECT *, CASE WHEN a <= max(z) OVER (PARTITION BY trace_id, span_id ORDER BY a, z
+    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) THEN 0 ELSE 1 END AS starts FROM parts
+),
+merged AS (
+  SELECT trace_id, span_id, max(z) - min(a) AS us FROM (
+    SELECT *, sum(starts) OVER (PARTITION BY trace_id, span_id ORDER BY a, z ROWS UNBOUNDED PRECEDING) AS run FROM marked)
+  GROUP BY trace_id, span_id, run
+),
+own AS (
+  SELECT r.service, r.operation, r.z - r.a AS total, r.z - r.a - coalesce(m.us, 0) AS self
+  FROM runs r LEFT JOIN (SELECT trace_id, span_id, sum(us) AS us FROM merged GROUP BY ALL) m USING (trace_id, span_id)
+)
+SELECT service, operation, count(*) AS spans, sum(total) / 1000 AS total_ms, sum(self) / 1000 AS self_ms,
+       sum(self) / nullif((SELECT sum(self) FROM own), 0) AS self_share
+FROM own GROUP BY ALL
+"""
