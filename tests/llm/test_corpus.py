@@ -210,6 +210,28 @@ def test_main_text(spark):
     assert got == {1: ("A & B\nFirst bold line.\nSecond one.", 34), 2: ("", 0), 3: ("", 0), 4: got[1]}
 
 
+def test_main_text_in_common_layouts():
+    model = html_text.train(html_text.sample_pages())
+
+    def text(page):
+        found = html_text.blocks(page)
+        return "\n".join(block.text for block, main in zip(found, model.labels(found)) if main)
+
+    story = "<article><h1>Head</h1><p>The first sentence stands here, and it is long enough.</p><p>So is the second one, here.</p></article>"
+    want = "Head\nThe first sentence stands here, and it is long enough.\nSo is the second one, here."
+    nav = "<nav><a href='/'>Home</a></nav>"
+    for start in ("<body class='single has-sidebar comments-open'>", "<body><div class='page-with-menu'>", "<body>"):
+        assert text(start + nav + story + "<footer>© me</footer>") == want
+    assert text("<body>" + story + "<section class='responses'><p>Nice post!</p><p>I agree.</p></section>") == want
+    ruby = story.replace("stands", "<ruby>s<rp>(</rp><rt>t</rt><rp>)</rp></ruby>ands")
+    assert text("<body>" + ruby) == want.replace("stands", "s(t)ands")
+
+
+def test_unclosed_tags_take_linear_time():
+    found, = html_text.blocks("<p>" + "<a " * 300_000)
+    assert len(found.text) == 3 * 300_000 - 1
+
+
 def test_licences_are_inherited(spark):
     files = [(1, "a/LICENSE", "Released under the MIT License."), (2, "a/b/c.py", "print()"), (3, "a/b/LICENSE",
              "Licensed under the Apache License, Version 2.0."), (4, "a/b/d/e.py", None), (5, "x.py", "print()"),

@@ -22,14 +22,15 @@ from pyspark.sql import functions as F
 from tidemark.sources.tables import read_table
 
 TOKEN = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|([^<]+|<)", re.S)
+REST = re.compile(r"()()()(.+)", re.S)  # what follows the last tag is text
 NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 PART = re.compile(r"[a-z]+")
 RAW = {"script", "style", "noscript", "template", "textarea", "iframe", "svg"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 STEP = 4.0  # of the training
-INLINE = {"a", "abbr", "b", "bdi", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins",
-          "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt",
-          "u", "var", "wbr"}
+INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i",
+          "img", "ins", "kbd", "label", "mark", "nobr", "picture", "q", "rb", "rp", "rt", "rtc", "ruby", "s", "samp", "small",
+          "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 # A new one of these ends an open one of the same group.
 SIBLINGS = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
             "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
@@ -45,12 +46,17 @@ class Block:
 
 
 def blocks(page: str | None) -> list[Block]:
-    """The leaf blocks of a page in order.  Unclosed and misnested tags are taken as browsers take them, roughly."""
+    """The leaf blocks of a page in order.  Unclosed and misnested tags are taken as browsers take them, roughly.
+
+    What contains the page's first article or main element is its layout.  Names
+    there tell which other parts the page has, so they say nothing about a block.
+    """
     found: list[Block] = []
     open_: list[tuple[str, frozenset[str]]] = []
     parts: list[str] = []
     linked = links = at = 0
     page = page or ""
+    last_tag_end, main_seen = page.rfind(">"), False
 
     def end_block() -> None:
         nonlocal linked
@@ -61,7 +67,7 @@ def blocks(page: str | None) -> list[Block]:
         parts.clear()
         linked = 0
 
-    while match := TOKEN.match(page, at):
+    while match := (TOKEN if at <= last_tag_end else REST).match(page, at):
         at = match.end()
         closing, tag, rest, text = match.groups()
         if text is not None:
@@ -92,7 +98,10 @@ def blocks(page: str | None) -> list[Block]:
         elif tag not in VOID:
             while open_ and open_[-1][0] in SIBLINGS.get(tag, ()):
                 open_.pop()
-            names = {p for m in NAMED.finditer(rest) for p in PART.findall((m[1] or m[2] or m[3] or "").lower())}
+            if tag in ("article", "main") and not main_seen:
+                main_seen = True
+                open_ = [(name, frozenset({"<" + name})) for name, _ in open_]
+            names = set() if tag in ("html", "body") else {p for m in NAMED.finditer(rest) for p in PART.findall((m[1] or m[2] or m[3] or "").lower())}
             open_.append((tag, frozenset({"<" + tag, *names})))
     end_block()
     return found
@@ -195,7 +204,8 @@ OTHER_PARTS = {
                '<div class="promo">', '<div id="advertisement">', '<aside class="ad-slot">'],
     "form": ["<form>", '<form class="search">', '<div class="login subscribe"><form>', "<fieldset>", "<select>", "<button>"],
     "comments": ['<section class="comments">', '<div id="comments">', '<ol class="comment-list">',
-                 '<div class="comment">', '<div class="replies reply">', '<div id="disqus_thread">'],
+                 '<div class="comment">', '<div class="replies reply">', '<div id="disqus_thread">',
+                 '<section class="responses">', '<div class="discussion">'],
 }
 MAIN_PARTS = ["<article>", "<main>", '<div class="content">', '<div class="post">', '<div id="main">',
               '<div class="entry-content">', '<div class="article-body">', '<section class="story text">', "<div>"]
