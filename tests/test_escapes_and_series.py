@@ -4,7 +4,7 @@ import json
 
 import pytest
 
-from tidemark.operators import cleaning, enrich, series
+from tidemark.operators import cleaning, enrich, lifecycle, series
 from tidemark.sources import ingest, sinks
 
 
@@ -60,3 +60,11 @@ def test_series_arithmetic_and_aggregate(spark):
     got = series.series_aggregate(up, ["job"], "count").orderBy("series_key").collect()
     assert [(r.series_key, r.labels, r.value) for r in got] == [("{job=x}", {"job": "x"}, 1.0), ("{job=}", {"job": ""}, 2.0)]
     assert [r.series_key for r in series.series_aggregate(up, []).collect()] == ["{}"]
+
+
+def test_share_of_opted_out_users(spark):
+    df = spark.createDataFrame([("interaction", u, p, None, None) for u, p in [("u", "{}"), ("v", '"a@b.org"'), (None, None), ("u", None)]],
+                               "event_type string, user_id string, properties string, context string, event_ts timestamp")
+    left = spark.createDataFrame([("u",), ("u",), (None,)], "user_id string")
+    row, = lifecycle.compliance_metrics(df, opted_out=left).collect()
+    assert (row["rows"], row.opted_out_share, row.unredacted_pii_share) == (4, 0.5, 0.25)

@@ -6,7 +6,18 @@ from pyspark.sql import functions as F
 from conftest import dataset
 from tidemark.operators import alerts, families, series
 from tidemark.sources.tables import read_table
-from tidemark.streaming.jobs import episode_transitions, run_stream_alerts
+from tidemark.streaming.jobs import run_stream_alerts
+
+
+def episode_transitions(episodes):
+    """pending at active_at; firing at fired_at; resolved at resolved_at once fired."""
+    keys = ["alertname", "job", "instance", "active_at"]
+    pend = episodes.select(*keys, F.lit("pending").alias("state"), F.col("active_at").alias("at"))
+    fire = episodes.filter(F.col("fired_at").isNotNull()).select(
+        *keys, F.lit("firing").alias("state"), F.col("fired_at").alias("at"))
+    res = episodes.filter(F.col("fired_at").isNotNull() & F.col("resolved_at").isNotNull()).select(
+        *keys, F.lit("resolved").alias("state"), F.col("resolved_at").alias("at"))
+    return pend.unionByName(fire).unionByName(res)
 
 
 @pytest.mark.parametrize("name", ["sf0.01", "odd"])

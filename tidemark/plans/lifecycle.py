@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.operators import cleaning, enrich, families, lifecycle, posture
+from tidemark.operators import cleaning, enrich, lifecycle, posture
 from tidemark.plans import inputs
 from tidemark.session import scratch_path
 from tidemark.sources import sinks
@@ -151,8 +151,9 @@ def sample_events(spark: SparkSession, folder: str) -> DataFrame:
     return lifecycle.sample_events(inputs.clean(spark, folder))
 
 
-def compliance_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    return lifecycle.compliance_metrics(inputs.clean(spark, folder))
+def compliance_metrics(spark: SparkSession, folder: str, opted_out: DataFrame | None = None) -> DataFrame:
+    """``opted_out`` lists the ``user_id`` of users who withdrew their consent; without it, none has."""
+    return lifecycle.compliance_metrics(inputs.clean(spark, folder), opted_out=opted_out)
 
 
 def compute_metrics(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators import costs, families, timeline, tracing
+from tidemark.operators import costs, timeline, tracing
 from tidemark.plans import inputs
 from tidemark.sources.tables import read_table
 

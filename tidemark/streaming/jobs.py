@@ -205,17 +205,6 @@ def run_stream_alerts(spark: SparkSession, source: str, root: str, checkpoint: s
     return flow.transitions(ended)
 
 
-def episode_transitions(episodes: DataFrame) -> DataFrame:
-    """pending at active_at; firing at fired_at; resolved at resolved_at once fired."""
-    keys = ["alertname", "job", "instance", "active_at"]
-    pend = episodes.select(*keys, F.lit("pending").alias("state"), F.col("active_at").alias("at"))
-    fire = episodes.filter(F.col("fired_at").isNotNull()).select(
-        *keys, F.lit("firing").alias("state"), F.col("fired_at").alias("at"))
-    res = episodes.filter(F.col("fired_at").isNotNull() & F.col("resolved_at").isNotNull()).select(
-        *keys, F.lit("resolved").alias("state"), F.col("resolved_at").alias("at"))
-    return pend.unionByName(fire).unionByName(res)
-
-
 def reconcile_late_events(clean: DataFrame, stored_root: str, delay_seconds: int = 300) -> DataFrame:
     """Recompute only the hourly aggregates that late events touch.
 
