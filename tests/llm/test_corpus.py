@@ -74,14 +74,50 @@ def test_lines_with_one_changed_character(spark):
 
 
 def test_bands_find_short_similar_lines(spark):
+    """Made-up lines of 49 letters, one of them changed, so that 40 of 50 shingles are shared."""
     draw = random.Random(6)
     rows = []
     for i in range(4000):
-        union = [draw.getrandbits(64) - (1 << 63) for _ in range(20)]
-        rows += [(i, union[:18]), (i, union[:16] + union[18:])]
-    signed = lines.with_bands(spark.createDataFrame(rows, "pair long, hashes array<long>"))
-    found = signed.selectExpr("pair", "explode(bands) as band").groupBy("pair", "band").count().where("count > 1")
-    assert found.select("pair").distinct().count() >= 0.993 * 4000
+        line = "".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=49))
+        rows += [(i, line), (i, line[:22] + "_" + line[23:])]
+    pairs = spark.createDataFrame(rows, "pair long, line string").select("pair", lines.bands("line").alias("bands"))
+    found = pairs.selectExpr("pair", "explode(bands) as band").groupBy("pair", "band").count().where("count > 1")
+    assert found.select("pair").distinct().count() >= 0.99 * 4000
+
+
+def test_line_groups_equal_brute_force(spark):
+    draw = random.Random(8)
+    pool = []
+    for i in range(40):
+        line = prose(100 + i, draw.randint(1, 30))
+        for _ in range(draw.randint(1, 4)):
+            pool.append(line)
+            at = draw.randrange(len(line))
+            line = line[:at] + draw.choice("xyz ") + line[at + 1:]
+    draw.shuffle(pool)
+    texts = ["\n".join(pool[i:i + 5]) for i in range(0, len(pool), 5)] + ODD
+    docs = documents(spark, texts)
+    every = [(i, n, line.strip(" \t\r")) for i, t in enumerate(texts) for n, line in enumerate((t or "").split("\n"))
+             if line.strip(" \t\r")]
+    sets = [{line[i:i + 5] for i in range(max(len(line) - 4, 1))} for _, _, line in every]
+    first = list(range(len(every)))
+    for _ in range(8):
+        for a, b in itertools.combinations(range(len(every)), 2):
+            if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]):
+                first[a] = first[b] = min(first[a], first[b])
+    want = {every[i][:2]: every[f][:2] for i, f in enumerate(first)}
+    got = lines.mark_lines(docs.union(docs.where("doc_id = 1"))).collect()
+    assert {(r.doc_id, r.line_no): (r.first_doc_id, r.first_line_no) for r in got} == want
+    assert all(r.kept == (want[r.doc_id, r.line_no] == (r.doc_id, r.line_no)) for r in got)
+
+
+def test_lines_of_repeated_ids_and_empty_tables(spark):
+    a, b = prose(50, 20), prose(51, 20)
+    docs = spark.createDataFrame([(None, a, 1), (1, b, 2), (1, f"{a}\n{b}", 3), (1, b, 2), (2, None, 4)],
+                                 "doc_id long, text string, gone int")
+    got = sorted((r.gone, r.text) for r in lines.dedup_lines(docs).collect())
+    assert got == [(1, a), (2, b), (2, b), (3, ""), (4, None)]
+    assert lines.dedup_lines(docs.limit(0)).collect() == []
 
 
 def test_contamination(spark):
