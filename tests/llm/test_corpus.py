@@ -56,6 +56,14 @@ def test_near_fingerprints(spark):
     assert got == {(a, b) for a, b in itertools.combinations(fps, 2) if bin((a ^ b) & (1 << 64) - 1).count("1") <= 3}
 
 
+def test_cells_and_links_are_not_gathered(spark):
+    """Both can be far larger than Spark expects, so none of them may be broadcast."""
+    fps = spark.createDataFrame([(i,) for i in range(20)], "fp long")
+    links = simhash.near_fingerprints(fps)
+    for table in links, components.connected_components(links):
+        assert "Broadcast" not in table._jdf.queryExecution().executedPlan().toString()
+
+
 def test_lines_keep_the_first(spark):
     line = prose(5, 30)
     texts = [f"{line}\n{prose(6, 20)}", f"{prose(7, 20)}\n\n{line} more", line, *ODD]

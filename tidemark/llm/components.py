@@ -21,7 +21,8 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
     nodes are compared by a one-to-one scramble of their ids, which makes long
     descending runs unlikely.  Neighbour minima combine before the shuffle, so
     a hub with most of the links is no large group.  Each round's tables go to
-    shared storage, which survives the loss of an executor.
+    shared storage, which survives the loss of an executor.  All joins are
+    merge joins, so that no round's table is gathered and broadcast.
     """
     # xxhash64 of a single long maps different longs to different longs.
     pairs = (links.where(F.col(a).isNotNull() & F.col(b).isNotNull() & (F.col(a) != F.col(b)))
@@ -35,8 +36,8 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
         both = edges.union(edges.select("v", "u"))
         up = stored(both.groupBy("u").agg(F.min("v").alias("p")).select("u", F.least("u", "p").alias("p")), "parents")
         rounds.append(up)
-        merged = (edges.join(up.withColumnRenamed("p", "pu"), "u")
-                  .join(up.select(F.col("u").alias("v"), F.col("p").alias("pv")), "v")
+        merged = (edges.join(up.withColumnRenamed("p", "pu").hint("merge"), "u")
+                  .join(up.select(F.col("u").alias("v"), F.col("p").alias("pv")).hint("merge"), "v")
                   .where("pu != pv").select(F.col("pu").alias("u"), F.col("pv").alias("v")))
         edges = stored(_undirected(merged), "edges")
     if not rounds:
@@ -44,10 +45,10 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
     top = rounds.pop().withColumnRenamed("p", "r")
     while rounds:
         above = top.select(F.col("u").alias("p"), "r")
-        top = rounds.pop().join(above, "p", "left").select("u", F.coalesce("r", "p").alias("r"))
+        top = rounds.pop().join(above.hint("merge"), "p", "left").select("u", F.coalesce("r", "p").alias("r"))
     roots = names.select(F.col("node").alias("root"), F.col("h").alias("r"))
-    return (names.join(top, names.h == top.u).select("node", "r")
-            .join(roots, "r").select("node", "root"))
+    return (names.join(top.hint("merge"), names.h == top.u).select("node", "r")
+            .join(roots.hint("merge"), "r").select("node", "root"))
 
 
 def _undirected(edges: DataFrame) -> DataFrame:

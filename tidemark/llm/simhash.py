@@ -81,7 +81,8 @@ def near_fingerprints(fps: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     near = (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits) & (
         (F.col("cell") != F.col("own")) | (F.col("a") < F.col("b")))
     left = halves.select(F.col("fp").alias("a"), F.col("cell").alias("at"))
-    return left.join(posted, (F.col("at") == F.col("cell")) & near).select("a", "b")
+    # Spark takes the cells for no larger than the fingerprints and would broadcast them, many times that size.
+    return left.join(posted.hint("merge"), (F.col("at") == F.col("cell")) & near).select("a", "b")
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 3,
