@@ -3,8 +3,10 @@
 import itertools
 import math
 import random
+import time
 
 import pytest
+from pyspark.sql import functions as F
 
 from tidemark.llm import (components, decontaminate, html_text, language_model, licences, lines, mixing, passages,
                           quality, simhash, topk)
@@ -276,6 +278,22 @@ def test_unclosed_tags_take_linear_time():
     assert len(found.text) == 3 * 300_000 - 1
 
 
+def test_deep_nesting_takes_linear_time():
+    start = time.process_time()
+    assert len(html_text.blocks("<div class=part>word " * 100_000)) == 100_000
+    assert len(html_text.blocks("<div>" * 30_000 + "</p>word " * 30_000)) == 30_000
+    assert time.process_time() - start < 15
+
+
+def test_pages_of_one_partition_go_to_many_tasks(spark):
+    words = prose(12, 20_000)
+    pages = spark.createDataFrame([(i, "u", f"<article><p>{i} {words}</p></article>") for i in range(200)],
+                                  "page_id long, url string, html string").coalesce(1)
+    model = html_text.train(html_text.sample_pages(50), 50)
+    got = html_text.extract_main_text(pages, model).withColumn("task", F.spark_partition_id()).select("page_id", "task").collect()
+    assert sorted(r.page_id for r in got) == list(range(200)) and len({r.task for r in got}) > 1
+
+
 def test_licences_are_inherited(spark):
     files = [(1, "a/LICENSE", "Released under the MIT License."), (2, "a/b/c.py", "print()"), (3, "a/b/LICENSE",
              "Licensed under the Apache License, Version 2.0."), (4, "a/b/d/e.py", None), (5, "x.py", "print()"),

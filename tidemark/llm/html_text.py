@@ -11,6 +11,7 @@ from __future__ import annotations
 import html
 import random
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -45,6 +46,11 @@ class Block:
     linked: float
 
 
+def with_names(around: frozenset[str], names: set[str]) -> frozenset[str]:
+    """The union of both; the same object if nothing is new, so that deep nesting costs little."""
+    return around if names <= around else around | names
+
+
 def blocks(page: str | None) -> list[Block]:
     """The leaf blocks of a page in order.  Unclosed and misnested tags are taken as browsers take them, roughly.
 
@@ -52,7 +58,9 @@ def blocks(page: str | None) -> list[Block]:
     there tell which other parts the page has, so they say nothing about a block.
     """
     found: list[Block] = []
+    # Each open tag with all names from the page's outermost tag down to it, and how often each tag is open.
     open_: list[tuple[str, frozenset[str]]] = []
+    depth: Counter[str] = Counter()
     parts: list[str] = []
     linked = links = at = 0
     page = page or ""
@@ -62,11 +70,16 @@ def blocks(page: str | None) -> list[Block]:
         nonlocal linked
         text = " ".join("".join(parts).split())
         if text:
-            around = frozenset().union(*(names for _, names in open_))
+            around = open_[-1][1] if open_ else frozenset()
             found.append(Block(text, around, min(1.0, linked / len(text))))
         parts.clear()
         linked = 0
 
+    def end_tag() -> str:
+        name = open_.pop()[0]
+        depth[name] -= 1
+        return name
+
     while match := (TOKEN if at <= last_tag_end else REST).match(page, at):
         at = match.end()
         closing, tag, rest, text = match.groups()
@@ -86,8 +99,8 @@ def blocks(page: str | None) -> list[Block]:
             continue
         end_block()
         if closing:
-            if any(name == tag for name, _ in open_):
-                while open_.pop()[0] != tag:
+            if depth[tag]:
+                while end_tag() != tag:
                     pass
             links = 0
         elif tag == "svg" and rest.endswith("/"):
@@ -97,12 +110,16 @@ def blocks(page: str | None) -> list[Block]:
             at = close.end() if close else len(page)
         elif tag not in VOID:
             while open_ and open_[-1][0] in SIBLINGS.get(tag, ()):
-                open_.pop()
+                end_tag()
             if tag in ("article", "main") and not main_seen:
                 main_seen = True
-                open_ = [(name, frozenset({"<" + name})) for name, _ in open_]
+                outer: frozenset[str] = frozenset()
+                for i, (name, _) in enumerate(open_):
+                    outer = with_names(outer, {"<" + name})
+                    open_[i] = name, outer
             names = set() if tag in ("html", "body") else {p for m in NAMED.finditer(rest) for p in PART.findall((m[1] or m[2] or m[3] or "").lower())}
-            open_.append((tag, frozenset({"<" + tag, *names})))
+            open_.append((tag, with_names(open_[-1][1] if open_ else frozenset(), {"<" + tag, *names})))
+            depth[tag] += 1
     end_block()
     return found
 
@@ -261,7 +278,11 @@ def main_text(page: str | None, model: BlockModel) -> str:
 
 
 def extract_main_text(pages: DataFrame, model: BlockModel) -> DataFrame:
-    """``(page_id, url, text, n_chars)`` for every row of ``pages``; a null page has an empty text."""
+    """``(page_id, url, text, n_chars)`` for every row of ``pages``; a null page has an empty text.
+
+    Pages are dealt out to all tasks first, because one file block, which Spark
+    reads in one task, can hold a large part of them.
+    """
     shared = pages.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -269,7 +290,8 @@ def extract_main_text(pages: DataFrame, model: BlockModel) -> DataFrame:
             texts = [main_text(page, shared.value) for page in batch["html"]]
             yield batch[["page_id", "url"]].assign(text=texts, n_chars=list(map(len, texts)))
 
-    return pages.select(F.col("page_id").cast("long"), "url", "html").mapInPandas(
+    dealt = pages.select(F.col("page_id").cast("long"), "url", "html").hint("rebalance", "page_id")
+    return dealt.mapInPandas(
         run, "page_id long, url string, text string, n_chars long")
 
 
