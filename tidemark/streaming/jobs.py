@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from tidemark.functions import json as J
 from tidemark.operators import enrich, families, reports
+from tidemark.session import stored
 from tidemark.sources import ingest
 from tidemark.streaming.alerts import AlertFlow
 from tidemark.streaming.engine import IncrementalEvents, View, run_stream
@@ -217,21 +218,23 @@ def reconcile_late_events(clean: DataFrame, stored_root: str, delay_seconds: int
     hour = F.date_trunc("hour", "event_ts")
     hour_end = F.unix_micros(hour) + 3_600_000_000
     late_flag = F.unix_micros("received_at") > hour_end + delay_seconds * 1_000_000
-    ev = clean.withColumn("_late", late_flag).withColumn("hour", hour)
+    # Read four times below; cleaning the events again would take most of the time.
+    ev = stored(clean.select("user_id", late_flag.alias("_late"), hour.alias("hour")), "hours")
 
     def hourly(df: DataFrame) -> DataFrame:
         # One row per hour: gathering each hour into one task writes one
         # small file per hour partition instead of one per task and hour.
+        # Without a number, Spark would let one task write them all.
         return df.groupBy("hour").agg(F.count(F.lit(1)).alias("events"),
                                       F.count_distinct("user_id").alias("users")) \
                  .withColumn("hour_key", F.date_format("hour", "yyyyMMddHH")) \
-                 .repartition("hour_key")
+                 .repartition(spark.sparkContext.defaultParallelism, "hour_key")
 
     hourly(ev.filter(~F.col("_late"))).write.mode("overwrite").partitionBy("hour_key") \
         .parquet(stored_root)
     late = ev.filter("_late").groupBy("hour").agg(F.count(F.lit(1)).alias("late_events"))
     touched = ev.join(late.select("hour"), "hour", "left_semi")
     hourly(touched).write.mode("overwrite").partitionBy("hour_key").parquet(stored_root)
-    stored = spark.read.schema("hour timestamp, events bigint, users bigint, hour_key string") \
+    table = spark.read.schema("hour timestamp, events bigint, users bigint, hour_key string") \
         .parquet(stored_root)
-    return late.join(stored, "hour").select("hour", "late_events", "events", "users")
+    return late.join(table, "hour").select("hour", "late_events", "events", "users")
