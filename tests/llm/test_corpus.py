@@ -215,6 +215,17 @@ def test_passages(spark):
     assert texts[2][row.start:row.end] == changed and texts[0][row.source_start:row.source_end] == shared
 
 
+def test_seeds_come_in_parts(spark):
+    """Seeds take several times the space of the texts, so no more than about half of them are shuffled at once."""
+    texts = [prose(41, 3000), "One, two - three\nfour five", "x one two THREE four", *ODD]
+    docs = documents(spark, texts).selectExpr("doc_id", "cast(text as binary) as text").where("text is not null")
+    parts = [passages.seed_table(docs, part).collect() for part in range(passages.PARTS)]
+    assert max(map(len, parts)) < 0.6 * sum(map(len, parts))
+    seeds = {(r.doc_id, r["at"]): r.seed for part in parts for r in part}
+    assert len(seeds) == sum(map(len, parts)) == 2997 + 2 + 2
+    assert seeds[1, 0] == seeds[2, 2] and len(set(seeds.values())) == len(seeds) - 1
+
+
 @pytest.mark.parametrize("apart", [40, 200, 1500])
 def test_two_passages_in_a_pair_of_documents(spark, apart):
     first, second = prose(21, 300), prose(22, 60)

@@ -5,55 +5,78 @@ the one with the smallest id, so a passage shared by n documents gives n ties.
 Seeds in the same order in both documents are chained; a Fenwick tree finds the
 best predecessor under a cost for gaps.  Each chain is then aligned word by
 word, extended at both ends, and cut where the texts differ too much.
+
+There is a seed for nearly every word, which is several times the size of the
+texts.  So seeds are shuffled in parts, by their hash, and made anew for each.
+The texts around chains are compared in parts too, by the document with the
+smaller id.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import ExitStack
+from functools import lru_cache, reduce
 from itertools import accumulate
 
 import numpy as np
 import pandas as pd
-import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.decontaminate import PLAIN
-from tidemark.session import stored
+from tidemark.session import held, stored
 from tidemark.sources.tables import read_table
 
 K = 4  # words in a seed: 50 words with 10 of them replaced still share seven seeds
+PARTS = 2  # of the seeds, and later of the chains, that are shuffled one after another
 STEP = 64  # bytes between the seeds that stand for a run of equal text
 GAP = 0.002  # cost of a skipped byte, in seeds
 REACH = 400  # longest gap in a chain, in bytes
 AROUND = 400  # bytes beside a chain in which its ends are sought
 MIN_WORDS = 50
 MIN_MATCH = 0.8
+# A word's hash is a polynomial in BASE, modulo 2**64, with a coefficient for each of its bytes.
+BASE = 0x9E3779B97F4A7C15
+INVERSE = pow(BASE, -1, 1 << 64)
+CODES = np.random.default_rng(7).integers(1, 1 << 64, 256, np.uint64)
+CODES[ord(" ")] = 0
+
+
+@lru_cache(maxsize=4)
+def powers(base: int, bits: int) -> np.ndarray:
+    """The first ``2**bits`` powers of a number, modulo 2**64."""
+    found = np.full(1 << bits, base, np.uint64)
+    found[0] = 1
+    return np.cumprod(found)
 
 
 def seeds(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     """Byte offsets and hashes of a text's k-mers; words are runs of letters and digits in lower case."""
-    plain = text.translate(PLAIN)
-    words = plain.split(b" ")
-    ends = np.fromiter(accumulate(map(len, words), lambda end, n: end + 1 + n), np.int64, len(words))
-    lengths = np.fromiter(map(len, words), np.int64, len(words))
-    starts = (ends - lengths)[lengths > 0]
-    words = [w for w in words if w]
-    if len(words) < K:
+    plain = np.frombuffer(text.translate(PLAIN), np.uint8)
+    starts = np.flatnonzero(np.diff(plain != ord(" "), prepend=False, append=False))[::2]
+    if len(starts) < K:
         return np.empty(0, np.int64), np.empty(0, np.int64)
-    joined = b" ".join(words)
-    stops = list(accumulate(map(len, words), lambda end, n: end + 1 + n))
-    digest = xxhash.xxh64_intdigest
-    hashes = np.array([digest(joined[s:e]) for s, e in zip([0, *(e + 1 for e in stops)], stops[K - 1:])], np.uint64)
+    bits = max(len(plain).bit_length(), 16)
+    words = np.add.reduceat(CODES[plain] * powers(BASE, bits)[:len(plain)], starts) * powers(INVERSE, bits)[starts]
+    hashes = np.zeros(len(starts) - K + 1, np.uint64)
+    for i in range(K):
+        hashes ^= words[i:len(hashes) + i]
+        hashes *= np.uint64(BASE)
+        hashes ^= hashes >> np.uint64(32)
     return starts[:len(hashes)], hashes.view(np.int64)
 
 
-def seed_table(docs: DataFrame) -> DataFrame:
-    """``(doc_id, at, seed)`` for every text; at most one row for each offset."""
+def seed_table(docs: DataFrame, part: int) -> DataFrame:
+    """``(doc_id, at, seed)`` for the seeds of one of ``PARTS`` parts; at most one row for each offset of a text."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [(i, *seeds(t)) for i, t in zip(batch["doc_id"], batch["text"]) if t]
+            found = []
+            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+                at, seed = seeds(text)
+                mine = seed % PARTS == part
+                found.append((doc_id, at[mine], seed[mine]))
             if found:
                 yield pd.DataFrame({"doc_id": np.repeat([i for i, _, _ in found], [len(a) for _, a, _ in found]),
                                     "at": np.concatenate([a for _, a, _ in found]),
@@ -62,6 +85,26 @@ def seed_table(docs: DataFrame) -> DataFrame:
     return docs.mapInPandas(run, "doc_id long, at int, seed long")
 
 
+def ties(found: DataFrame) -> DataFrame:
+    """``(doc_id, source, ties)`` from a table of seeds: where each document shares seeds with their first holder.
+
+    A tie holds the offset here in its upper and the offset there in its lower 32 bits.
+    """
+    seed = Window.partitionBy("seed")
+    shared = (found.withColumns({"source": F.min("doc_id").over(seed), "last": F.max("doc_id").over(seed)})
+              .where("source != last").drop("last"))
+    # The n-th occurrence in one text answers the n-th in the other, so repeated words still rise together.
+    # What a text has more often than its source answers the last one there.
+    shared = shared.withColumns({
+        "turn": F.row_number().over(Window.partitionBy("seed", "doc_id").orderBy("at")),
+        "turns": F.count(F.when(F.col("doc_id") == F.col("source"), 1)).over(seed)})
+    shared = shared.withColumn("turn", F.least("turn", "turns")).withColumn(
+        "source_at", F.first("at").over(Window.partitionBy("seed", "turn").orderBy("doc_id")))
+    tie = F.shiftleft(F.col("at").cast("long"), 32) + F.col("source_at")
+    # In order, the offsets take less space.
+    return shared.where("doc_id != source").groupBy("doc_id", "source").agg(F.sort_array(F.collect_list(tie)).alias("ties"))
+
+
 def thinned(here: np.ndarray, there: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The seeds in order, without those inside a run at equal distances, except for one in ``STEP`` bytes."""
     order = np.argsort(here)
@@ -72,6 +115,14 @@ def thinned(here: np.ndarray, there: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return here[~inside], there[~inside]
 
 
+def linked(first: int, second: int) -> bool:
+    """Whether two ties, in order, make a chain; most pairs of documents have only two, far apart."""
+    here, there = first >> 32, first & 0xFFFFFFFF
+    here_next, there_next = second >> 32, second & 0xFFFFFFFF
+    return (there < there_next and max(here_next - here, there_next - there) <= REACH
+            and 1 + GAP * (here + there) - GAP * (here_next + there_next) > 0)
+
+
 def chains(here: np.ndarray, there: np.ndarray) -> list[list[int]]:
     """Chains of seeds that rise in both texts, as lists of indexes; chains of one seed are left out.
 
@@ -146,6 +197,10 @@ def align(mine: bytes, other: bytes, anchors: list[tuple[int, int]],
     (a0, b0), (a1, b1) = anchors[0], anchors[-1]
     left, right = a[:a0].split()[::-1], b[:b0].split()[::-1]
     grown = extended(left, right)
+    onward, across = a[a1:].split(), b[b1:].split()
+    more = extended(onward, across)
+    if grown + len(a[a0:a1].split()) + more < min_words:
+        return []
     # Stretches of both texts: start here, start there, end here, end there, words, equal words.
     parts = [(_back(a, a0, grown), _back(b, b0, grown), a0, b0, grown, _equal(left, right, grown))]
     for (s, t), (e, f) in zip(anchors, anchors[1:]):
@@ -158,13 +213,11 @@ def align(mine: bytes, other: bytes, anchors: list[tuple[int, int]],
         tail = extended(here[head:][::-1], there[head:][::-1])
         s1, t1 = _ahead(a[:e], s, head), _ahead(b[:f], t, head)
         e1, f1 = _back(a, e, tail), _back(b, f, tail)
-        between, across = here[head:len(here) - tail], there[head:len(there) - tail]
+        between, beside = here[head:len(here) - tail], there[head:len(there) - tail]
         parts += [(s, t, s1, t1, head, _equal(here, there, head)),
-                  (s1, t1, e1, f1, len(between), common_words(between, across)),
+                  (s1, t1, e1, f1, len(between), common_words(between, beside)),
                   (e1, f1, e, f, tail, _equal(here[::-1], there[::-1], tail))]
-    here, there = a[a1:].split(), b[b1:].split()
-    more = extended(here, there)
-    parts.append((a1, b1, _ahead(a, a1, more), _ahead(b, b1, more), more, _equal(here, there, more)))
+    parts.append((a1, b1, _ahead(a, a1, more), _ahead(b, b1, more), more, _equal(onward, across, more)))
     found = []
     for i, j in matching([p[4] for p in parts], [p[5] for p in parts], min_words, min_match):
         (s, t, *_), (_, _, e, f, *_) = parts[i], parts[j - 1]
@@ -236,41 +289,38 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, min_match: fl
     """
     docs = docs.where("doc_id is not null and text is not null").select(
         F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
-    seed = Window.partitionBy("seed")
-    shared = (seed_table(docs).withColumns({"source": F.min("doc_id").over(seed), "last": F.max("doc_id").over(seed)})
-              .where("source != last").drop("last"))
-    # The n-th occurrence in one text answers the n-th in the other, so repeated words still rise together.
-    # What a text has more often than its source answers the last one there.
-    shared = shared.withColumns({
-        "turn": F.row_number().over(Window.partitionBy("seed", "doc_id").orderBy("at")),
-        "turns": F.count(F.when(F.col("doc_id") == F.col("source"), 1)).over(seed)})
-    shared = shared.withColumn("turn", F.least("turn", "turns")).withColumn(
-        "source_at", F.first("at").over(Window.partitionBy("seed", "turn").orderBy("doc_id")))
-    paired = (shared.where("doc_id != source").groupBy("doc_id", "source")
-              .agg(F.collect_list(F.struct("at", "source_at")).alias("ties")).where(F.size("ties") > 1)
-              .select("doc_id", "source", F.col("ties.at").alias("here"), F.col("ties.source_at").alias("there")))
 
     def chain(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for doc_id, source, here, there in zip(batch["doc_id"], batch["source"], batch["here"], batch["there"]):
-                here, there = thinned(here, there)
+            for doc_id, source, tied in zip(batch["doc_id"], batch["source"], batch["ties"]):
+                if len(tied) == 2 and not linked(*sorted(tied.tolist())):
+                    continue
+                here, there = thinned(tied >> 32, tied & 0xFFFFFFFF)
                 rows += [(doc_id, source, here[c], there[c]) for c in chains(here, there)]
             yield pd.DataFrame(rows, columns=["doc_id", "source", "here", "there"])
 
-    found = stored(paired.mapInPandas(chain, "doc_id long, source long, here array<int>, there array<int>"), "chains")
+    with ExitStack() as until_chained:
+        parts = [until_chained.enter_context(held(ties(seed_table(docs, part)), "ties")) for part in range(PARTS)]
+        paired = (reduce(DataFrame.union, parts).groupBy("doc_id", "source")
+                  .agg(F.flatten(F.collect_list("ties")).alias("ties")).where(F.size("ties") > 1))
+        found = stored(paired.mapInPandas(chain, "doc_id long, source long, here array<int>, there array<int>"), "chains")
 
     def cut(at: str):
         """The part of the text around a chain, and where it starts."""
         low = F.greatest(F.element_at(at, 1) - AROUND, F.lit(0))
         return low, F.substring("text", low + 1, F.element_at(at, -1) + AROUND - low)
 
-    low, part = cut("here")
-    mine = found.join(docs, "doc_id").select("doc_id", "source", "here", "there", low.alias("low"), part.alias("part"))
-    low, part = cut("there")
-    both = (mine.join(docs.select(F.col("doc_id").alias("source"), "text"), "source")
-            .select("doc_id", "source", "here", "there", "low", "part", low.alias("source_low"),
-                    part.alias("source_part")))
+    def surrounded(part: int) -> DataFrame:
+        """One of ``PARTS`` parts of the chains, with the texts around them."""
+        mine = F.pmod(F.xxhash64("source"), F.lit(PARTS)) == part
+        low, near = cut("here")
+        here = (found.where(mine).join(docs, "doc_id")
+                .select("doc_id", "source", "here", "there", low.alias("low"), near.alias("part")))
+        low, near = cut("there")
+        return (here.join(docs.select(F.col("doc_id").alias("source"), "text").where(mine), "source")
+                .select("doc_id", "source", "here", "there", "low", "part", low.alias("source_low"),
+                        near.alias("source_part")))
 
     def aligned(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -282,9 +332,10 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, min_match: fl
             yield pd.DataFrame(rows, columns=["doc_id", "start", "end", "source_doc_id", "source_start", "source_end",
                                               "n_words", "n_equal"])
 
-    return both.mapInPandas(aligned, "doc_id long, start int, end int, source_doc_id long, source_start int, "
-                                     "source_end int, n_words int, n_equal int").where(
-        (F.col("n_words") >= min_words) & (F.col("n_equal") >= min_match * F.col("n_words")))
+    enough = (F.col("n_words") >= min_words) & (F.col("n_equal") >= min_match * F.col("n_words"))
+    return reduce(DataFrame.union, [stored(surrounded(part).mapInPandas(
+        aligned, "doc_id long, start int, end int, source_doc_id long, source_start int, source_end int, "
+                 "n_words int, n_equal int").where(enough), "passages") for part in range(PARTS)])
 
 
 def find_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
