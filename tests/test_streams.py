@@ -67,6 +67,20 @@ def test_clean_stream_equals_batch(spark, tmp_path, landings):
     same(flow.quarantine(), cleaning.quarantine_events(spark.read.schema(RAW).parquet(source)))
 
 
+def test_a_day_is_written_to_few_files(spark, tmp_path):
+    """Later batches read whole days, so a file from every partition of the state would slow them all."""
+    source, root, checkpoint = (str(tmp_path / name) for name in ("in", "state", "checkpoint"))
+    land(spark.createDataFrame([event(n, n) for n in range(600)], RAW), source)
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 60)
+    try:
+        got = jobs.run_clean_events_stream(spark, source, root, checkpoint, spark.read.parquet(source).schema)
+        assert got.count() == 600
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    assert 1 <= len(list((tmp_path / "state/clean").rglob("*.parquet"))) <= spark.sparkContext.defaultParallelism
+
+
 def test_stop_between_write_and_commit(spark, tmp_path, landings, monkeypatch):
     source, root, checkpoint = (str(tmp_path / name) for name in ("in", "state", "checkpoint"))
     schema = landings[0].schema

@@ -171,7 +171,9 @@ class IncrementalEvents:
         placed = fresh.withColumn("day", F.explode("days")).withColumn("gone", F.col("day") != F.col("event_day"))
         placed = placed.select(*CLEAN_LOG_COLUMNS, "is_new", "gone", F.col("day").alias("event_day")).withColumn(
             "event_month", F.date_format("event_day", "yyyyMM"))
-        write_batch(placed, self.path("clean"), batch_id, "event_month", "event_day")
+        # Otherwise every task of the state store would write a small file for nearly every day.
+        share = F.pmod(F.xxhash64("event_id"), F.lit(self.spark.sparkContext.defaultParallelism))
+        write_batch(placed.repartition("event_day", share), self.path("clean"), batch_id, "event_month", "event_day")
 
         log = self.clean_log().filter(F.col("batch_id") <= batch_id)
         mine = log.filter(F.col("batch_id") == batch_id)
