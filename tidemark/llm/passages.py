@@ -109,20 +109,13 @@ def thinned(here: np.ndarray, there: np.ndarray) -> tuple[np.ndarray, np.ndarray
     """The seeds in order, without those inside a run at equal distances, except for one in ``STEP`` bytes."""
     order = np.argsort(here)
     here, there = here[order], there[order]
-    along = np.diff(here) == np.diff(there)
+    apart, step = there - here, here // STEP
+    along = apart[1:] == apart[:-1]
     inside = np.zeros(len(here), bool)
-    inside[1:-1] = along[:-1] & along[1:] & (np.diff(here // STEP)[:-1] == 0)
+    inside[1:-1] = along[:-1] & along[1:] & (step[1:-1] == step[:-2])
     return here[~inside], there[~inside]
 
 
-def linked(first: int, second: int) -> bool:
-    """Whether two ties, in order, make a chain; most pairs of documents have only two, far apart."""
-    here, there = first >> 32, first & 0xFFFFFFFF
-    here_next, there_next = second >> 32, second & 0xFFFFFFFF
-    return (there < there_next and max(here_next - here, there_next - there) <= REACH
-            and 1 + GAP * (here + there) - GAP * (here_next + there_next) > 0)
-
-
 def chains(here: np.ndarray, there: np.ndarray) -> list[list[int]]:
     """Chains of seeds that rise in both texts, as lists of indexes; chains of one seed are left out.
 
@@ -130,8 +123,11 @@ def chains(here: np.ndarray, there: np.ndarray) -> list[list[int]]:
     Moving that cost to the two ends makes the best predecessor a prefix
     maximum over the offsets in the other text.  Every seed is in one chain:
     what follows a better chain is a chain of its own, and so is what lies
-    beyond a gap of more than ``REACH`` bytes.
+    beyond a gap of more than ``REACH`` bytes.  ``here`` must rise.
     """
+    if len(here) > 1 and (there - here == there[0] - here[0]).all() and 3 * GAP * (here[1:] - here[:-1]).max() < 1:
+        # One run of equal text, as most pairs of documents have.
+        return [list(range(len(here)))]
     order = np.lexsort((-there, here))
     rank = np.searchsorted(np.unique(there), there) + 1
     tree: list[tuple[float, int]] = [(-np.inf, -1)] * (int(rank.max()) + 1)
@@ -294,8 +290,6 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, min_match: fl
         for batch in batches:
             rows = []
             for doc_id, source, tied in zip(batch["doc_id"], batch["source"], batch["ties"]):
-                if len(tied) == 2 and not linked(*sorted(tied.tolist())):
-                    continue
                 here, there = thinned(tied >> 32, tied & 0xFFFFFFFF)
                 rows += [(doc_id, source, here[c], there[c]) for c in chains(here, there)]
             yield pd.DataFrame(rows, columns=["doc_id", "source", "here", "there"])
